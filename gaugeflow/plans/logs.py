@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import line_time_to_timestamp
 from gaugeflow.operators.envelope import (
-    UNKNOWN_CLASS, classify_message, extract_component, open_envelope, route_by_class,
+    BAD_ENVELOPE, INVALID_JSON, UNKNOWN_CLASS, classify_message, extract_component, open_envelope, route_by_class,
 )
 from gaugeflow.operators.extractors import extract_samples
 from gaugeflow.operators.farms import FarmRule, farm_of
@@ -57,10 +57,23 @@ def record_outcomes(raw: DataFrame, rules: list[FarmRule], dedupe: bool = True)
     logs = normalize_messages(raw, rules, dedupe)
     extracted = extract_samples(logs.withColumn(
         "extractor", F.when(F.col("reject_reason").isNull(), F.col("extractor"))))
-    return extracted.select(
+    envelope_ok = ~F.coalesce(F.col("reject_reason").isin(INVALID_JSON, BAD_ENVELOPE), F.lit(False))
+    return opaque(extracted.select(
         *[c for c in LOG_COLUMNS if c != "reject_reason"], "kafka_ts", "time", "samples",
         F.coalesce(F.col("reject_reason"), F.col("extract_reason")).alias("reject_reason"),
-        preview(F.col("text")).alias("preview"))
+        envelope_ok.alias("envelope_ok"),
+        preview(F.col("text")).alias("preview")))
+
+
+def opaque(df: DataFrame) -> DataFrame:
+    """The same rows, behind a boundary that filters above it are not pushed through.
+
+    Filters on columns derived from the extraction would otherwise be pushed below it with every
+    column reference replaced by its defining expression, repeating the whole extraction (and
+    its regular expressions) inside the filter. Passing the row through a one-element outer
+    generator keeps such filters above the point where the columns are computed.
+    """
+    return df.select(F.inline_outer(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def samples_of(outcomes: DataFrame, extra: list[str] | None = None) -> DataFrame:
