@@ -8,6 +8,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Label order within a line.
 EXPOSITION_LABELS = ["component", "host", "farm", "interval", "info", "metric", "port"]
@@ -30,7 +31,7 @@ def _format_one(v: float) -> str:
     return format(Decimal(repr(v)), "f")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def format_value(values: pd.Series) -> pd.Series:
     """A double as exposition text: whole values as exact integer digits; other finite values as
     the shortest decimal that reads back to the same double, without exponent; NaN, +Inf, -Inf.

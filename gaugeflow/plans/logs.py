@@ -16,7 +16,7 @@ from gaugeflow.functions.times import line_time_to_timestamp
 from gaugeflow.operators.envelope import (
     BAD_ENVELOPE, INVALID_JSON, UNKNOWN_CLASS, classify_message, extract_component, open_envelope, route_by_class,
 )
-from gaugeflow.operators.extractors import extract_samples
+from gaugeflow.operators.extractors import EXTRACTORS, extract_samples
 from gaugeflow.operators.farms import FarmRule, farm_of
 from gaugeflow.schemas import SAMPLE_COLUMNS
 from gaugeflow.sources.records import decode_payload, distinct_records, preview
@@ -76,6 +76,21 @@ def opaque(df: DataFrame) -> DataFrame:
     return df.select(F.inline_outer(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def class_samples(raw: DataFrame, rules: list[FarmRule], name: str, dedupe: bool = True) -> DataFrame:
+    """Samples of one line class only (``name`` is the extractor, the class in lower case).
+
+    Only that class's extractor is compiled into the plan; other records yield nothing.
+    """
+    logs = normalize_messages(raw, rules, dedupe)
+    chosen = F.when(F.col("reject_reason").isNull() & (F.col("extractor") == name),
+                    F.col("extractor"))
+    extracted = extract_samples(logs.withColumn("extractor", chosen),
+                                extractors={name: EXTRACTORS[name]})
+    outcomes = opaque(extracted.select(
+        *[c for c in LOG_COLUMNS if c != "reject_reason"], "kafka_ts", "time", "samples"))
+    return samples_of(outcomes)
+
+
 def samples_of(outcomes: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Fan record outcomes out into one row per gauge sample (the samples table).
 
