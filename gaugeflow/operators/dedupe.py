@@ -44,3 +44,34 @@ def resent_payloads(raw: DataFrame) -> DataFrame:
         F.col("_first.kpartition").alias("first_kpartition"),
         F.col("_first.koffset").alias("first_koffset"),
         "copies", "first_kafka_ts", "last_kafka_ts")
+
+
+# The same results stated in plain SQL over the raw_messages table, used to check the jobs.
+DEDUPE_RAW_RECORDS_SQL = """
+WITH records AS (
+    SELECT DISTINCT kpartition, koffset, kafka_ts, kafka_key, value FROM raw_messages),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY value ORDER BY kafka_ts, kpartition, koffset) AS rn
+    FROM records WHERE value IS NOT NULL AND octet_length(value) > 0)
+SELECT kpartition, koffset, kafka_ts, kafka_key, value FROM ranked WHERE rn = 1
+UNION ALL
+SELECT kpartition, koffset, kafka_ts, kafka_key, value FROM records
+WHERE value IS NULL OR octet_length(value) = 0
+"""
+
+RESENT_PAYLOADS_SQL = """
+WITH records AS (
+    SELECT DISTINCT kpartition, koffset, kafka_ts, value FROM raw_messages
+    WHERE value IS NOT NULL AND octet_length(value) > 0),
+groups AS (
+    SELECT value, count(*) AS copies, min(kafka_ts) AS first_kafka_ts,
+           max(kafka_ts) AS last_kafka_ts
+    FROM records GROUP BY value HAVING count(*) >= 2),
+firsts AS (
+    SELECT value, kpartition, koffset,
+           row_number() OVER (PARTITION BY value ORDER BY kafka_ts, kpartition, koffset) AS rn
+    FROM records)
+SELECT f.kpartition AS first_kpartition, f.koffset AS first_koffset, g.copies,
+       g.first_kafka_ts, g.last_kafka_ts
+FROM groups g JOIN firsts f ON g.value = f.value AND f.rn = 1
+"""

@@ -145,3 +145,19 @@ def series_cardinality_approx(decoded: DataFrame, rsd: float = 0.01) -> DataFram
     return (decoded.groupBy("name", "farm")
             .agg(F.greatest(F.approx_count_distinct(key, rsd), F.lit(1)).cast("long")
                  .alias("series")))
+
+
+# The default expiry stated in plain SQL over the gauge_state table, used to check the jobs.
+EXPIRE_STALE_GAUGES_SQL = """
+SELECT name, host, component, farm, metric, "interval", info, port, value, event_time, updated_at
+FROM gauge_state, (SELECT max(updated_at) AS as_of FROM gauge_state) m
+WHERE updated_at IS NOT NULL AND epoch_us(m.as_of) - epoch_us(updated_at) < 60000000
+"""
+
+STALE_SERIES_SQL = """
+SELECT name, host, component, farm, metric, "interval", info, port, updated_at,
+       (epoch_us(m.as_of) - epoch_us(updated_at)) / 1000000.0 AS age_seconds
+FROM gauge_state, (SELECT max(updated_at) AS as_of FROM gauge_state) m
+WHERE NOT coalesce(updated_at IS NOT NULL
+                   AND epoch_us(m.as_of) - epoch_us(updated_at) < 60000000, false)
+"""
