@@ -7,6 +7,8 @@ collected. The farm rules are read once per job and compiled into the plan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -364,7 +366,31 @@ def write_metric_json_exposition(spark: SparkSession, tables_dir: str, out_dir:
     lines.orderBy("line").coalesce(1).write.mode("overwrite").text(out_dir)
 
 
+
+
+
+# --- Keyed loads -------------------------------------------------------------------------------
+
+# Two overlapping loads of the captured week: before the first bound, and from the second on.
+FIRST_LOAD_BEFORE = "2026-03-05 00:00:00"
+SECOND_LOAD_FROM = "2026-03-04 12:00:00"
+
+
+def metrics_idempotent_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples of two overlapping raw-record loads merged by key into one metrics table."""
+    from gaugeflow.plans.upsert import load_into
+    from gaugeflow.streaming.services import scratch_root
+    raw = _raw(spark, tables_dir)
+    rules = _rules(spark, tables_dir)
+    table_dir = os.path.join(scratch_root(spark, "metrics_idempotent_upsert"), "metrics")
+    first = raw.where(F.col("kafka_ts") < F.lit(FIRST_LOAD_BEFORE).cast("timestamp"))
+    second = raw.where(F.col("kafka_ts") >= F.lit(SECOND_LOAD_FROM).cast("timestamp"))
+    load_into(spark, table_dir, 1, logs.logs_to_metrics(first, rules))
+    final = load_into(spark, table_dir, 2, logs.logs_to_metrics(second, rules))
+    return spark.read.parquet(final)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "DataFrame", "SparkSession", "F", "SERIES", "exposition_line", "dedupe",
     "documents", "gauges", "open_envelope", "farm_of", "load_rules", "logs", "reports", "metrics",
-    "tables", "distinct_records"}]
+    "tables", "distinct_records", "os"}]
