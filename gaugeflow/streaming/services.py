@@ -219,3 +219,16 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The newest complete version folder of a snapshot folder."""
     versions = _versions(spark, folder)
     return os.path.join(folder, f"version={versions[-1]}") if versions else None
+
+
+def start_metric_topic_sink(raw: DataFrame, rules: list[FarmRule], servers: str, topic: str,
+                            checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The log service writing one unkeyed JSON document per sample to a Kafka metric topic.
+
+    Kafka sinks are at-least-once: after a restart a batch may be written again, never lost.
+    """
+    docs = samples_of(record_outcomes(without_copies(raw), rules, dedupe=False)).select(
+        metric_document().alias("value"))
+    return (docs.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("topic", topic).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
