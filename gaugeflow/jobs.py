@@ -324,6 +324,13 @@ def merge_gauge_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        _decoded_metrics(spark, tables_dir))
 
 
+def gauge_state_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored snapshot after replaying the metric topic in ten-second batches."""
+    from gaugeflow.operators.replay import replay_snapshot
+    return replay_snapshot(tables.read_gauge_state(spark, tables_dir),
+                           _decoded_metrics(spark, tables_dir))
+
+
 def gauge_minute_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live value of each series at each minute of the captured week."""
     return gauges.gauge_minute_samples(_decoded_metrics(spark, tables_dir),
