@@ -43,9 +43,13 @@ def scratch_root(spark: SparkSession, name: str) -> str:
 
 def read_table_stream(spark: SparkSession, tables_dir: str, table: str, schema,
                       max_files: int = 100) -> DataFrame:
-    """A stream of the Parquet files of one captured table, with a declared schema."""
+    """A stream of the Parquet files of one captured table, with a declared schema.
+
+    The table's files are ``<table>.parquet`` and any later ``<table>-<part>.parquet`` in the
+    folder; each file is read once, in order of arrival.
+    """
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{table}.parquet")
+            .option("pathGlobFilter", f"{table}*.parquet")
             .option("maxFilesPerTrigger", max_files)
             .parquet(tables_dir))
 
@@ -112,7 +116,8 @@ def start_logs_to_metrics(raw: DataFrame, rules: list[FarmRule], samples_dir: st
         finally:
             outcomes.unpersist()
 
-    return (raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (without_copies(raw).writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
@@ -140,7 +145,8 @@ def start_metric_records_to_table(records: DataFrame, samples_dir: str, rejects_
         finally:
             out.unpersist()
 
-    return (records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (without_copies(records).writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
@@ -185,7 +191,8 @@ def start_gauge_snapshot(records: DataFrame, snapshot_dir: str, exposition_dir:
         (written.select(exposition_line().alias("line")).orderBy("line").coalesce(1)
          .write.mode("overwrite").text(os.path.join(exposition_dir, f"version={batch_id}")))
 
-    return (records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (without_copies(records).writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
