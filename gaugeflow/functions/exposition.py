@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from decimal import Decimal
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,25 +18,35 @@ def escape_label(text: Column) -> Column:
     return F.replace(out, F.lit("\n"), F.lit("\\n"))
 
 
-def _format_one(v: float) -> str:
-    if math.isnan(v):
-        return "NaN"
-    if math.isinf(v):
-        return "+Inf" if v > 0 else "-Inf"
-    if v == int(v):
-        return str(int(v))
-    return format(Decimal(repr(v)), "f")
+def _value_formatter():
+    """The vectorised number formatter, built so that it ships to Python workers by value.
+
+    Whole values print as exact integer digits; other finite values as the shortest decimal
+    that reads back to the same double, without exponent (from Python's float repr); NaN,
+    +Inf, -Inf. Gauge values are never NULL (a sample without a value is rejected upstream).
+    """
 
+    def format_values(values: pd.Series) -> pd.Series:
+        import math
+        from decimal import Decimal
 
-@F.pandas_udf(StringType())
-def format_value(values: pd.Series) -> pd.Series:
-    """A double as exposition text: whole values as exact integer digits; other finite values as
-    the shortest decimal that reads back to the same double, without exponent; NaN, +Inf, -Inf.
+        def one(v: float) -> str:
+            if math.isnan(v):
+                return "NaN"
+            if math.isinf(v):
+                return "+Inf" if v > 0 else "-Inf"
+            if v == int(v):
+                return str(int(v))
+            return format(Decimal(repr(v)), "f")
 
-    Runs once per Arrow batch; the shortest round-trip digits come from Python's float repr.
-    Gauge values are never NULL (a sample without a value is rejected upstream).
-    """
-    return values.astype("float64").map(_format_one)
+        return values.astype("float64").map(one)
+
+    return F.pandas_udf(format_values, StringType())
+
+
+def format_value(value: Column) -> Column:
+    """A double as exposition text (see :func:`_value_formatter`)."""
+    return _value_formatter()(value)
 
 
 def exposition_line(name: Column = None) -> Column:

@@ -362,7 +362,7 @@ def raw_to_exposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = logs.samples_of(_outcomes(spark, tables_dir))
     order = F.struct("event_time", "kafka_ts", "kpartition", "koffset", "ordinal")
     latest = gauges.latest_per_series(samples, order, F.col("event_time"))
-    as_of = samples.select(F.max("event_time")).scalar()
+    as_of = latest.select(F.max("event_time")).scalar()
     live = latest.where(gauges.live(latest, as_of, gauges.DEFAULT_TTL_SECONDS))
     return live.select(exposition_line().alias("line"))
 

@@ -79,9 +79,13 @@ def stale_series(state: DataFrame, as_of=None,
 
 def current_gauges(decoded: DataFrame, as_of=None,
                    ttl_seconds: float = DEFAULT_TTL_SECONDS) -> DataFrame:
-    """Live gauges at ``as_of`` (default: newest event_time of the samples)."""
-    at = _as_of_column(decoded, "event_time", as_of)
+    """Live gauges at ``as_of`` (default: newest event_time of the samples).
+
+    The default is taken from the per-series latest rows (each holds its series' newest
+    event_time), so the samples are aggregated once and the subquery reuses that exchange.
+    """
     latest = latest_gauges(decoded)
+    at = _as_of_column(latest, "event_time", as_of)
     return latest.where(live(latest, at, ttl_seconds)).select(*GAUGE_COLUMNS)
 
 
