@@ -18,7 +18,7 @@ from gaugeflow.functions.patterns import SPACE
 _NUMBER = (
     "(?s)^" + SPACE + "*"
     r"([+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:inf|infinity|nan)))"
+    r"|(?i:infinity|inf|nan)))"
     + SPACE + "*$"
 )
 _INTEGER = r"^[+-]?[0-9]+$"
