@@ -48,12 +48,13 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
-def pieces(starts: np.ndarray, size: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of values that hold about ``size`` bytes each, and at least one value."""
+def pieces(starts: np.ndarray, size: int = PIECE_BYTES,
+           rows: int = 4096) -> Iterator[tuple[int, int]]:
+    """Ranges of up to ``rows`` values with about ``size`` bytes, or of one value with more."""
     first = 0
     while first < len(starts) - 1:
         last = int(np.searchsorted(starts, starts[first] + size, "right")) - 1
-        last = min(max(last, first + 1), len(starts) - 1)
+        last = min(max(last, first + 1), first + rows, len(starts) - 1)
         yield first, last
         first = last
 

@@ -104,7 +104,7 @@ class WordEncoder:
     apostrophe are remembered apart, as most words come with and without it.
     """
 
-    WORDS, STEMS = 300_000, 600_000
+    WORDS, STEMS = 400_000, 1_200_000
     PARTED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
     #: Python counts these as white space, and tokenizers do not.
     SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -120,7 +120,7 @@ class WordEncoder:
         parted = [m.groups() if (m := self.PARTED.fullmatch(w)) and m[1].lower()[-1].isalpha()
                   else (w,) for w in words]
         parted = [tuple(x.lower() if x.isascii() else x for x in p) for p in parted]
-        new = list({x for p in parted for x in p} - self.stems.keys())
+        new = [x for x in {x for p in parted for x in p} if x not in self.stems]
         if len(self.stems) + len(new) > self.STEMS:
             self.stems.clear()
             new = list({x for p in parted for x in p})
@@ -134,12 +134,12 @@ class WordEncoder:
         for text in texts:
             parted = any(c in text for c in self.SEPARATORS)
             words = self.SPACE.split(text) if parted else text.split()
-            new = set(words) - self.words.keys()
+            new = [w for w in set(words) if w not in self.words]
             if new:
                 if len(self.words) > self.WORDS:
                     self.words.clear()
-                    new = set(words)
-                self._learn(list(new))
+                    new = list(set(words))
+                self._learn(new)
             yield b"".join(map(self.words.__getitem__, words))
 
 
