@@ -2,7 +2,8 @@
 
 A data set is a folder of shard files, each holding a run of documents in the order of their ids:
 
-    ids          4 bytes each, little-endian, the end id after each document
+    ids          little-endian, the end id after each document; 2 bytes each if every id of the
+                 vocabulary fits, else 4
     boundaries   Elias-Fano sequence: the place after the last id of each document
     doc_ids      Elias-Fano sequence of the document ids, less the smallest
     footer       JSON, followed by its length in 8 bytes and the magic bytes
@@ -110,8 +111,8 @@ class WordEncoder:
     SEPARATORS = "\x1c\x1d\x1e\x1f"
     SPACE = re.compile(rf"[^\S{SEPARATORS}]+")
 
-    def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer, kind: str) -> None:
+        self.tokenizer, self.kind = tokenizer, kind
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
@@ -126,7 +127,7 @@ class WordEncoder:
             new = list({x for p in parted for x in p})
         for x, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False),
                         strict=True):
-            self.stems[x] = np.array(e.ids, "<u4").tobytes()
+            self.stems[x] = np.array(e.ids, self.kind).tobytes()
         for w, p in zip(words, parted, strict=True):
             self.words[w] = b"".join([self.stems[x] for x in p])
 
@@ -146,12 +147,12 @@ class WordEncoder:
 class TextEncoder:
     """Encodes whole texts, for any tokenizer."""
 
-    def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer, kind: str) -> None:
+        self.tokenizer, self.kind = tokenizer, kind
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(e.ids, "<u4").tobytes()
+            yield np.array(e.ids, self.kind).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -159,25 +160,32 @@ def _encoder(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-    return (WordEncoder if marks_word_ends else TextEncoder)(Tokenizer.from_str(definition))
+    tokenizer = Tokenizer.from_str(definition)
+    kind = "<u2" if max(tokenizer.get_vocab().values(), default=0) < 1 << 16 else "<u4"
+    return (WordEncoder if marks_word_ends else TextEncoder)(tokenizer, kind)
 
 
-def write_shard(folder: str, documents: Iterable[tuple[int | None, bytes]]) -> dict | None:
-    """Write one file of documents, given in order as (id, ids); say what it holds."""
+def write_shard(folder: str, documents: Iterable[tuple[int | None, bytes]],
+                width: int) -> dict | None:
+    """Write one file of documents, given in order as (id, ids of ``width`` bytes each).
+
+    Returns what the manifest says of the file, or None, and no file, if there are no documents.
+    """
     files, root = file_system(folder)
     name = f"{uuid.uuid4().hex}.tokens"
     ends, doc_ids, at, crc = [], [], 0, 0
     with files.open_output_stream(f"{root}/{name}") as out:
         for doc_id, ids in documents:
             out.write(ids)
-            at += len(ids) // 4
+            at += len(ids) // width
             crc = zlib.crc32(ids, crc)
             ends.append(at)
             doc_ids.append(doc_id)
         nameless = sum(x is None for x in doc_ids)
         known = np.array(doc_ids[nameless:], np.int64)
         least = int(known[0]) if len(known) else 0
-        about = {"least_id": least, "nameless": nameless, "n_tokens": at, "crc32": crc}
+        about = {"least_id": least, "nameless": nameless, "n_tokens": at, "crc32": crc,
+                 "id_bytes": width}
         known = known.astype(np.uint64) - np.uint64(least % (1 << 64))
         for key, values in (("boundaries", ends), ("doc_ids", known)):
             about[key], data = EliasFano.encode(np.asarray(values, np.uint64)).parts()
@@ -204,7 +212,8 @@ class TokenFile:
             raise ValueError(f"{path} is not a token file")
         length = int.from_bytes(tail[:8], "little")
         self.about = json.loads(self.file.read_at(length, size - 16 - length))
-        at = 4 * self.about["n_tokens"]
+        self.width = self.about["id_bytes"]
+        at = self.width * self.about["n_tokens"]
         for key in ("boundaries", "doc_ids"):
             n = sum(self.about[key]["bytes"])
             setattr(self, key, EliasFano.read(self.about[key], self.file.read_at(n, at)))
@@ -216,9 +225,10 @@ class TokenFile:
     def tokens(self, i: int) -> np.ndarray:
         """The ids of document i, the end id included."""
         begin, end = (self.boundaries[i - 1] if i else 0), self.boundaries[i]
-        return np.frombuffer(self.file.read_at(4 * (end - begin), 4 * begin), "<u4")
+        data = self.file.read_at(self.width * (end - begin), self.width * begin)
+        return np.frombuffer(data, f"<u{self.width}").astype("<u4")
 
-    def documents(self) -> Iterator[tuple[int | None, int, bytes]]:
+    def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """Each document's id, its first place in the file, and its ids."""
         nameless, least, first = self.about["nameless"], self.about["least_id"], 0
         while first < len(self):
@@ -227,12 +237,13 @@ class TokenFile:
             begin = self.boundaries[first - 1] if first else 0
             fit = max(1, int(np.searchsorted(ends, begin + READ_IDS, "right")))
             ends, last = ends[:fit], min(last, first + fit)
-            data = self.file.read_at(4 * (int(ends[-1]) - begin), 4 * begin)
+            data = self.file.read_at(self.width * (int(ends[-1]) - begin), self.width * begin)
+            data = np.frombuffer(data, f"<u{self.width}").astype("<u4")
             known = self.doc_ids.slice(max(0, first - nameless), max(0, last - nameless)) + least
             ids = [None] * (last - first - len(known)) + known.tolist()
             at = begin
             for doc_id, end in zip(ids, ends.tolist(), strict=True):
-                yield doc_id, at, data[4 * (at - begin):4 * (end - begin)]
+                yield doc_id, at, data[at - begin:end - begin]
                 at = end
             first = last
 
@@ -250,12 +261,12 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
     send_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
-    end = np.array([end_id], "<u4").tobytes()
     files, root = file_system(folder)
     files.create_dir(root)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
+        end = np.array([end_id], encoder.kind).tobytes()
 
         def encoded():
             for batch in batches:
@@ -265,7 +276,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
                     for doc_id, data in zip(ids[i:i + 64], encoder(some), strict=True):
                         yield doc_id, data + end
 
-        about = write_shard(folder, encoded())
+        about = write_shard(folder, encoded(), len(end))
         yield pa.RecordBatch.from_pylist([about] if about else [], schema=pa.schema(
             [("file", pa.string()), ("least_id", pa.int64()), ("n_documents", pa.int64()),
              ("n_tokens", pa.int64())]))
@@ -295,7 +306,7 @@ def read_tokens(spark: SparkSession, folder: str, manifest: list[dict]) -> DataF
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, first in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                rows = [(doc_id, first + at, len(ids) // 4, zlib.crc32(ids))
+                rows = [(doc_id, first + at, len(ids), zlib.crc32(ids))
                         for doc_id, at, ids in TokenFile(f"{folder}/{name}").documents()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
