@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -98,9 +99,19 @@ class KernelClassifier:
         return ([self.languages[k] for k in best],
                 np.clip((values[np.arange(len(rows)), best] + 1.0) / 2, 0, 1).astype(np.float64))
 
-
-def has_letter(value: str | None) -> bool:
-    return value is not None and any(map(str.isalpha, value))
+    def label(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The language and score of each text; ``und`` and 0 where there is no letter."""
+        data, starts = text.utf8(texts)
+        names, scores = [], np.zeros(len(texts))
+        for a, b in text.pieces(starts, rows=256):
+            part, edges = data[starts[a]:starts[b]], starts[a:b + 1] - starts[a]
+            found, scores[a:b] = self.predict(presence(part, edges))
+            names += found
+            plain = np.concatenate([[0], np.cumsum(_FOLDED[part] - 97 < 26)])
+            for i in (a + np.flatnonzero(plain[edges[1:]] == plain[edges[:-1]])).tolist():
+                if not any(map(str.isalpha, texts[i].as_py() or "")):
+                    names[i], scores[i] = UNKNOWN, 0.0
+        return names, scores
 
 
 def _learned(documents: DataFrame, held: F.Column, learn_each: int) -> KernelClassifier:
@@ -129,45 +140,62 @@ def _learned(documents: DataFrame, held: F.Column, learn_each: int) -> KernelCla
                                   [r.lang for r in found])
 
 
-def languages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-              lang_column: str = "lang", folds: int = 4, held_fold: int = 2,
-              learn_each: int = LEARN_EACH) -> DataFrame:
-    """One row per document: id, held_out, lang_pred, score.
+def _is_held(doc_id: F.Column, folds: int, held_fold: int) -> F.Column:
+    fold = F.crc32(doc_id.cast("string").cast("binary")) % folds
+    return F.coalesce(fold == held_fold, F.lit(False))
+
+
+def classifier(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+               lang_column: str = "lang", folds: int = 4, held_fold: int = 2,
+               learn_each: int = LEARN_EACH) -> Broadcast:
+    """A classifier learned from at most ``learn_each`` labelled texts of each language.
 
-    The classifier is learned from at most ``learn_each`` labelled texts of each language outside
-    the held-out fold; a document is in the fold that the crc32 of its id gives. Only the text of a
-    document decides its prediction. A text that is null or has no letter is ``und`` with score 0,
-    and so is every text where nothing could be learned.
+    Documents of the held-out fold teach nothing; the crc32 of the id gives the fold.
     """
     send_package(documents.sparkSession)
     rows = documents.select(documents[id_column].cast("long").alias("id"),
                             documents[text_column].alias("text"),
                             documents[lang_column].alias("lang"))
-    held = F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % folds == held_fold,
-                      F.lit(False))
-    model = rows.sparkSession.sparkContext.broadcast(_learned(rows, held, learn_each))
+    model = _learned(rows, _is_held(F.col("id"), folds, held_fold), learn_each)
+    return documents.sparkSession.sparkContext.broadcast(model)
+
+
+def languages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+              lang_column: str = "lang", folds: int = 4, held_fold: int = 2) -> DataFrame:
+    """One row per document: id, held_out, lang_pred, score.
+
+    See ``classifier`` for what is learned from. Only the text of a document decides its
+    prediction. A text that is null or has no letter is ``und`` with score 0, and so is every text
+    where nothing could be learned.
+    """
+    model = classifier(documents, id_column, text_column, lang_column, folds, held_fold)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts = text.utf8(batch.column("text"))
-            for a, b in text.pieces(starts, rows=256):
-                part = presence(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
-                names, scores = model.value.predict(part)
-                letters = np.concatenate([[0], np.cumsum(_FOLDED[data[starts[a]:starts[b]]] - 97 < 26)])
-                edges = starts[a:b + 1] - starts[a]
-                for i in np.flatnonzero(letters[edges[1:]] == letters[edges[:-1]]):
-                    if not has_letter(batch.column("text")[a + int(i)].as_py()):
-                        names[i], scores[i] = UNKNOWN, 0.0
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(a, b - a), batch.column("held_out").slice(a, b - a),
-                     pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                    ["id", "held_out", "lang_pred", "score"])
-
-    out = rows.select("id", held.alias("held_out"), "text").mapInArrow(
-        predicted, "id long, held_out boolean, lang_pred string, score double")
+            names, scores = model.value.label(batch.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("held_out"), pa.array(names, pa.string()),
+                 pa.array(scores, pa.float64())], ["id", "held_out", "lang_pred", "score"])
+
+    doc_id = documents[id_column].cast("long")
+    rows = documents.select(doc_id.alias("id"), documents[text_column].alias("text"),
+                            _is_held(doc_id, folds, held_fold).alias("held_out"))
+    out = rows.mapInArrow(predicted, "id long, held_out boolean, lang_pred string, score double")
     return out.withColumnRenamed("id", id_column)
 
 
+def in_known_languages(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """The documents, all columns kept, whose language can be told; the rest are ``und``."""
+    model = classifier(documents, text_column=text_column)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, _ = model.value.label(batch.column(text_column))
+            yield batch.filter(pa.array([n != UNKNOWN for n in names], pa.bool_()))
+
+    return documents.mapInArrow(known, documents.schema)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every text of ``documents``, learned from its own ``lang`` column."""
     return languages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
