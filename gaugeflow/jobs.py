@@ -25,8 +25,8 @@ from gaugeflow.sources import metrics, tables
 from gaugeflow.sources.records import decode_payload as _decode, distinct_records
 
 # The week that the minute-by-minute scrape replay covers, both ends included.
-SCRAPE_FIRST_MINUTE = "2026-03-02 00:01:00"
-SCRAPE_LAST_MINUTE = "2026-03-09 00:00:00"
+SCRAPE_FIRST_MINUTE = "2026-03-02 00:01:00+00:00"
+SCRAPE_LAST_MINUTE = "2026-03-09 00:00:00+00:00"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,8 +379,8 @@ def write_metric_json_exposition(spark: SparkSession, tables_dir: str, out_dir:
 # --- Keyed loads -------------------------------------------------------------------------------
 
 # Two overlapping loads of the captured week: before the first bound, and from the second on.
-FIRST_LOAD_BEFORE = "2026-03-05 00:00:00"
-SECOND_LOAD_FROM = "2026-03-04 12:00:00"
+FIRST_LOAD_BEFORE = "2026-03-05 00:00:00+00:00"
+SECOND_LOAD_FROM = "2026-03-04 12:00:00+00:00"
 
 
 def metrics_idempotent_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,8 +396,3 @@ def metrics_idempotent_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     final = load_into(spark, table_dir, 2, logs.logs_to_metrics(second, rules))
     return spark.read.parquet(final)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "DataFrame", "SparkSession", "F", "SERIES", "exposition_line", "dedupe",
-    "documents", "gauges", "open_envelope", "farm_of", "load_rules", "logs", "reports", "metrics",
-    "tables", "distinct_records", "os"}]

@@ -199,7 +199,7 @@ def _build_coverage(g: Column, blocks: Column) -> Column:
 
 def _build_cluster(g: Column, blocks: Column) -> Column:
     key, text = g[1], g[2]
-    items = F.split(F.regexp_replace(text, r"^[\[\]]+|[\[\]]+$", ""), ", ")
+    items = F.split(F.regexp_replace(text, r"^[\[\]]+|[\[\]]+\z", ""), ", ")
     log_range = F.when(
         F.size(items) >= 2,
         F.array(sample("lowest_log_index", text_to_double(F.get(items, 0))),

@@ -5,10 +5,8 @@ Rules are tried in ascending ``rule_order``. A null or empty pattern is skipped;
 is a case-sensitive substring of the host. The first match gives its farm, or ``other`` when that
 farm is null. A null or empty host, no match and an empty rule list all give ``other``.
 
-The rules are read once per run. A rule list is configuration, a handful of rows, so it is
-compiled into one CASE expression that every task evaluates in generated code, with no join.
-Past ``MAX_INLINE_RULES`` rules the list is instead carried as one array literal and searched
-with ``filter``; both forms give the same farm.
+The rules are read once per run. A rule list is configuration, so it is carried as an array
+literal that every task searches in order, with no join, however many rules there are.
 """
 
 from __future__ import annotations
@@ -20,8 +18,6 @@ from pyspark.sql import functions as F
 
 OTHER = "other"
 DEFAULT_PATTERN = "default"
-MAX_INLINE_RULES = 256
-MAX_RULES = 100_000
 
 
 @dataclass(frozen=True)
@@ -32,11 +28,8 @@ class FarmRule:
 
 
 def load_rules(rules: DataFrame) -> list[FarmRule]:
-    """Read the rule table once, in priority order. Fails on an implausibly long rule list."""
-    ordered = rules.select("rule_order", "pattern", "farm").orderBy("rule_order")
-    rows = ordered.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"farm rule list longer than {MAX_RULES} rules")
+    """Read the rule table once, in priority order."""
+    rows = rules.select("rule_order", "pattern", "farm").orderBy("rule_order").collect()
     return [FarmRule(r["rule_order"], r["pattern"], r["farm"]) for r in rows]
 
 
@@ -52,26 +45,25 @@ def live_rules(rules: list[FarmRule]) -> list[FarmRule]:
     return out
 
 
+def first_match(host: Column, rules: list[FarmRule]) -> Column:
+    """The place of the first live rule that matches ``host``, from 1; NULL if there is none."""
+    patterns = [r.pattern for r in live_rules(rules)]
+    catch_all = F.lit(None).cast("int")
+    if patterns and patterns[-1] == DEFAULT_PATTERN:
+        patterns.pop()
+        catch_all = F.lit(len(patterns) + 1)
+    if not patterns:
+        return F.when(host != "", catch_all)
+    found = F.array_position(F.transform(F.lit(patterns), lambda p: F.contains(host, p)), F.lit(True))
+    return F.when(host != "", F.when(found > 0, found.cast("int")).otherwise(catch_all))
+
+
 def farm_of(host: Column, rules: list[FarmRule]) -> Column:
     """The farm that the ordered rules give for ``host``."""
-    rules = live_rules(rules)
-    no_host = host.isNull() | (host == "")
-    if len(rules) <= MAX_INLINE_RULES:
-        expr = F.when(no_host, F.lit(OTHER))
-        for rule in rules:
-            farm = F.lit(rule.farm if rule.farm is not None else OTHER)
-            if rule.pattern == DEFAULT_PATTERN:
-                return expr.otherwise(farm)
-            expr = expr.when(host.contains(rule.pattern), farm)
-        return expr.otherwise(F.lit(OTHER))
-    table = F.array(*[
-        F.struct(F.lit(r.pattern).alias("pattern"),
-                 F.lit(r.farm if r.farm is not None else OTHER).alias("farm"))
-        for r in rules
-    ])
-    first = F.get(F.filter(table, lambda r: (r["pattern"] == DEFAULT_PATTERN)
-                           | F.contains(host, r["pattern"])), 0)
-    return F.when(no_host, F.lit(OTHER)).otherwise(F.coalesce(first["farm"], F.lit(OTHER)))
+    farms = [OTHER if r.farm is None else r.farm for r in live_rules(rules)]
+    if not farms:
+        return F.lit(OTHER)
+    return F.coalesce(F.get(F.lit(farms), first_match(host, rules) - 1), F.lit(OTHER))
 
 
 def assign_farm(hosts: DataFrame, rules: list[FarmRule], host_col: str = "host") -> DataFrame:
@@ -101,13 +93,11 @@ def farm_rules_audit(rules_df: DataFrame, observed_hosts: DataFrame) -> DataFram
         statuses.append((rule.rule_order, status))
     status_df = rules_df.sparkSession.createDataFrame(statuses, "rule_order int, status string")
 
-    live = [r for r, (_, s) in zip(rules, statuses) if s == "active"]
     hosts = observed_hosts.select("host").where(F.col("host").isNotNull() & (F.col("host") != ""))
+    orders = [r.rule_order for r in live_rules(rules)]
+    deciding = (F.get(F.lit(orders), first_match(F.col("host"), rules) - 1) if orders
+                else F.lit(None)).cast("int")
     hosts = hosts.distinct()
-    deciding = F.lit(None).cast("int")
-    for rule in reversed(live):
-        test = F.lit(True) if rule.pattern == DEFAULT_PATTERN else F.col("host").contains(rule.pattern)
-        deciding = F.when(test, F.lit(rule.rule_order)).otherwise(deciding)
     decided = (hosts.select(deciding.alias("rule_order"))
                .where(F.col("rule_order").isNotNull())
                .groupBy("rule_order").agg(F.count(F.lit(1)).alias("hosts")))

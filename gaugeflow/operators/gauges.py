@@ -114,7 +114,7 @@ def gauge_minute_samples(decoded: DataFrame, first_minute: str, last_minute: str
 
     A sample counts for the one minute M with M - 60 s < event_time <= M, that is event_time
     rounded up to the minute, so each sample lands in exactly one group: a single aggregation
-    on (minute, series), no range join.
+    on (minute, series), no range join. The bounds are texts that name their offset from UTC.
     """
     t = F.col("event_time")
     floor = F.date_trunc("minute", t)

@@ -73,9 +73,10 @@ def replay_snapshot(state: DataFrame, decoded: DataFrame, batch_seconds: int = 1
                 .select("_a", F.coalesce("_same", "_later").alias("_next")))
     probe = probe.join(next_end, "_a", "left")
 
+    # The snapshot comes before every batch, even where its row is newer than a batch's end.
     # A drop after a touch happens when the next batch end past the ttl comes before the next
     # touch of the same series (or exists at all after the last touch).
-    by_series = Window.partitionBy(*SERIES).orderBy("_t", "_rank")
+    by_series = Window.partitionBy(*SERIES).orderBy("_rank")
     whole = by_series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     flagged = probe.withColumn("_following", F.lead("_t").over(by_series)).withColumn(
         "_drop_after", F.col("_next").isNotNull()
@@ -87,6 +88,6 @@ def replay_snapshot(state: DataFrame, decoded: DataFrame, batch_seconds: int = 1
                  .withColumn("_dropped_at_end", F.last("_drop_after").over(whole)))
     kept = segmented.where((F.col("_seg") == F.col("_last_seg")) & ~F.col("_dropped_at_end"))
     winner = F.max_by(F.struct("value", "event_time"), F.struct("event_time", "_rank"))
-    result = kept.groupBy(*SERIES).agg(winner.alias("_w"), F.max("_t").alias("_updated"))
+    result = kept.groupBy(*SERIES).agg(winner.alias("_w"), F.max_by("_t", "_rank").alias("_updated"))
     return result.select(*SERIES, "_w.value", "_w.event_time",
                          F.timestamp_micros("_updated").alias("updated_at")).select(*GAUGE_COLUMNS)

@@ -67,20 +67,19 @@ def host_inventory(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
 def metric_catalog(samples: DataFrame) -> DataFrame:
     """Per (name, metric): samples, distinct hosts, distinct series and event-time range.
 
-    Distinct series are counted in two steps (distinct series, then a count) so that a hot
-    (name, metric) spreads across tasks by the full series key.
+    One chain of sums, from series to (name, metric, host) to (name, metric), so that a hot metric
+    spreads across tasks by the full series key. A null metric is a group of its own.
     """
     per_series = (samples.groupBy(*SERIES)
-                  .agg(F.count(F.lit(1)).alias("_samples"),
-                       F.min("event_time").alias("_first"), F.max("event_time").alias("_last")))
-    hosts = (samples.where(F.col("host").isNotNull()).select("name", "metric", "host").distinct()
-             .groupBy("name", "metric").agg(F.count(F.lit(1)).alias("hosts")))
-    catalog = (per_series.groupBy("name", "metric")
-               .agg(F.sum("_samples").alias("samples"), F.count(F.lit(1)).alias("series"),
-                    F.min("_first").alias("first_event_time"), F.max("_last").alias("last_event_time")))
-    return (catalog.join(hosts, ["name", "metric"], "left")
-            .select("name", "metric", "samples", F.coalesce("hosts", F.lit(0)).alias("hosts"),
-                    "series", "first_event_time", "last_event_time"))
+                  .agg(F.count(F.lit(1)).alias("samples"),
+                       F.min("event_time").alias("first"), F.max("event_time").alias("last")))
+    per_host = (per_series.groupBy("name", "metric", "host")
+                .agg(F.sum("samples").alias("samples"), F.count(F.lit(1)).alias("series"),
+                     F.min("first").alias("first"), F.max("last").alias("last")))
+    return (per_host.groupBy("name", "metric")
+            .agg(F.sum("samples").alias("samples"), F.count("host").alias("hosts"),
+                 F.sum("series").alias("series"), F.min("first").alias("first_event_time"),
+                 F.max("last").alias("last_event_time")))
 
 
 def late_samples(samples: DataFrame, lag_seconds: float = DEFAULT_LAG_SECONDS) -> DataFrame:

@@ -11,10 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeflow.operators.farms import load_rules
-from gaugeflow.schemas import GAUGE_COLUMNS
+from gaugeflow.schemas import GAUGE_COLUMNS, RAW_RECORD_SCHEMA
 from gaugeflow.sources import tables
 from gaugeflow.streaming import services
 
@@ -31,16 +30,23 @@ def _rules(spark: SparkSession, tables_dir: str):
     return load_rules(tables.read_farm_rules(spark, tables_dir))
 
 
-def raw_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw topic read as a stream and landed unchanged, one row per record."""
+def raw_stream_source(spark: SparkSession, tables_dir: str,
+                      starting: str = "earliest") -> DataFrame:
+    """The raw topic read as a stream and landed unchanged, one row per record.
+
+    With ``starting="latest"`` only records that are appended after the start are read.
+    """
+    if starting not in ("earliest", "latest"):
+        raise ValueError("starting must be earliest or latest")
     root = services.scratch_root(spark, "raw_stream_source")
-    out = os.path.join(root, "records")
-    stream = services.without_copies(services.raw_stream_source(spark, tables_dir))
-    q = (stream.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", os.path.join(root, "checkpoint"))
-         .trigger(**DRAIN).start())
-    _run(q)
-    return spark.read.parquet(out)
+    out, checkpoint = os.path.join(root, "records"), os.path.join(root, "checkpoint")
+    stream = services.raw_stream_source(spark, tables_dir)
+    if starting == "latest":
+        services.skip_existing(stream, checkpoint)
+    _run(services.start_copy(stream, out, checkpoint, DRAIN))
+    if not services.exists(spark, out):
+        return spark.createDataFrame([], RAW_RECORD_SCHEMA)
+    return spark.read.parquet(out).drop("batch")
 
 
 def raw_to_metric_json_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def raw_to_metric_json_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     _run(services.start_raw_to_metric_json(
         services.raw_stream_source(spark, tables_dir), _rules(spark, tables_dir), out,
         os.path.join(root, "checkpoint"), DRAIN))
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch")
 
 
 def metric_stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def reject_quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(services.start_reject_quarantine(
         services.raw_stream_source(spark, tables_dir), _rules(spark, tables_dir), out,
         os.path.join(root, "checkpoint"), DRAIN))
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch")
 
 
 def metric_records_to_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,8 +100,7 @@ def latest_gauges_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(root, "latest")
     _run(services.start_latest_gauges(services.metric_stream_source(spark, tables_dir), out,
                                       os.path.join(root, "checkpoint"), DRAIN))
-    last = spark.read.parquet(out).agg(F.max("batch")).first()[0]
-    return spark.read.parquet(os.path.join(out, f"batch={last}")).select(*GAUGE_COLUMNS)
+    return services.read_latest_gauges(spark, out)
 
 
 def _snapshot_run(spark: SparkSession, tables_dir: str, name: str):
@@ -114,6 +119,7 @@ def gauge_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exposition_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exposition text published after the last batch, one row per line."""
-    snap, expo = _snapshot_run(spark, tables_dir, "exposition_stream")
-    version = os.path.basename(services.latest_version(spark, snap))
-    return spark.read.text(os.path.join(expo, version)).withColumnRenamed("value", "line")
+    _, expo = _snapshot_run(spark, tables_dir, "exposition_stream")
+    # A label may hold a carriage return, which would otherwise end a line.
+    text = spark.read.option("lineSep", "\n").text(services.latest_version(spark, expo))
+    return text.withColumnRenamed("value", "line")

@@ -26,11 +26,21 @@ from gaugeflow.operators import gauges
 from gaugeflow.operators.documents import metric_document
 from gaugeflow.operators.farms import FarmRule
 from gaugeflow.plans.logs import record_outcomes, rejects_of, samples_of
-from gaugeflow.schemas import GAUGE_COLUMNS, METRIC_RECORD_SCHEMA, RAW_RECORD_SCHEMA, SAMPLE_COLUMNS
+from gaugeflow.schemas import (GAUGE_COLUMNS, METRIC_RECORD_SCHEMA, RAW_RECORD_SCHEMA, RECORD_KEY,
+                               SAMPLE_COLUMNS, SERIES)
 from gaugeflow.sources.metrics import DECODED_COLUMNS, metric_outcomes
 
-# How late a re-read copy of a record may arrive and still be recognised as a copy.
-COPY_WATERMARK = "1 hour"
+# A batch takes at most so many new files of a captured table.
+FILES_PER_BATCH = 100
+
+# Landed record keys are stored by ranges of so many offsets of a topic partition.
+OFFSET_RANGE = 1_000_000
+
+# Published snapshot versions that stay readable while newer ones are written.
+KEPT_VERSIONS = 3
+
+# What the exporter remembers of each series: the gauge and its place in the order of samples.
+STATE_COLUMNS = [*GAUGE_COLUMNS, "kafka_ts", "kpartition", "koffset"]
 
 
 def scratch_root(spark: SparkSession, name: str) -> str:
@@ -41,24 +51,25 @@ def scratch_root(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "gaugeflow", name, uuid.uuid4().hex)
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, table: str, schema,
-                      max_files: int = 100) -> DataFrame:
+def read_table_stream(spark: SparkSession, tables_dir: str, table: str, schema) -> DataFrame:
     """A stream of the Parquet files of one captured table, with a declared schema.
 
-    The table's files are ``<table>.parquet`` and any later ``<table>-<part>.parquet`` in the
-    folder; each file is read once, in order of arrival.
+    The table is ``<table>.parquet``, a file or a folder of part files, and any later
+    ``<table>-<part>.parquet`` beside it; each file is read once, in order of arrival.
     """
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(tables_dir))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+            .parquet(f"{tables_dir.rstrip('/')}/{table}*.parquet"))
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """The raw topic read from Kafka, in the captured-table layout."""
+def kafka_stream(spark: SparkSession, servers: str, topic: str,
+                 starting: str = "earliest") -> DataFrame:
+    """The raw topic read from Kafka, in the captured-table layout.
+
+    ``starting`` is ``earliest`` or ``latest``; it counts for a query without saved progress.
+    """
     return (spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", servers).option("subscribe", topic)
-            .option("startingOffsets", "earliest").load()
+            .option("startingOffsets", starting).load()
             .select(F.col("partition").alias("kpartition"), F.col("offset").alias("koffset"),
                     F.col("timestamp").alias("kafka_ts"), F.col("key").alias("kafka_key"),
                     "value"))
@@ -74,20 +85,77 @@ def metric_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, "metric_records", METRIC_RECORD_SCHEMA)
 
 
-def without_copies(records: DataFrame) -> DataFrame:
-    """Drop re-read copies of a record (same partition and offset) arriving within the watermark."""
-    return (records.withWatermark("kafka_ts", COPY_WATERMARK)
-            .dropDuplicatesWithinWatermark(["kpartition", "koffset"]))
+def _hadoop_path(spark: SparkSession, folder: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists, on any Hadoop file system."""
+    path, files = _hadoop_path(spark, folder)
+    return files.exists(path)
+
+
+def skip_existing(stream: DataFrame, checkpoint: str) -> None:
+    """Let a query without saved progress begin after what its source holds now.
+
+    The files present are recorded as processed, without reading them.
+    """
+    if not exists(stream.sparkSession, os.path.join(checkpoint, "offsets")):
+        (stream.writeStream.foreachBatch(lambda batch, batch_id: None)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+         .awaitTermination())
+
+
+def new_records(batch: DataFrame, keys_dir: str, batch_id: int) -> DataFrame:
+    """The records of a batch that no earlier batch has landed, each once.
+
+    Keys of landed records are kept by topic partition and range of offsets, and only the ranges
+    that the batch touches are read. A copy is recognised however late it comes, and a record is
+    never taken for a copy because it is late. A replayed batch ignores its own keys.
+    """
+    spark = batch.sparkSession
+    spread = F.floor(F.col("koffset") / OFFSET_RANGE)
+    fresh = batch.dropDuplicates(RECORD_KEY)
+    touched = batch.select("kpartition", spread.alias("r")).distinct().collect()
+    folders = [os.path.join(keys_dir, f"p={t.kpartition}", f"r={t.r}") for t in touched]
+    folders = [f for f in folders if exists(spark, f)]
+    if folders:
+        landed = (spark.read.schema("kpartition int, koffset long, p int, r long, b long")
+                  .option("basePath", keys_dir).parquet(*folders).where(F.col("b") < batch_id))
+        fresh = fresh.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+    (fresh.select(*RECORD_KEY, F.col("kpartition").alias("p"), spread.alias("r"),
+                  F.lit(batch_id).alias("b"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("p", "r", "b").parquet(keys_dir))
+    return fresh
 
 
 def _replace_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
 
 
-def start_copy(records: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+def _start_landing(records: DataFrame, checkpoint: str, write, trigger: dict | None,
+                   interval: str = "10 seconds") -> StreamingQuery:
+    """Call ``write(new records, batch id)`` for each batch; each record is passed on once."""
+    keys_dir = os.path.join(checkpoint, "landed-keys")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(new_records(batch, keys_dir, batch_id), batch_id)
+        finally:
+            batch.unpersist()
+
+    return (records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": interval})).start())
+
+
+def start_copy(records: DataFrame, out_dir: str, checkpoint: str,
+               trigger: dict | None = None) -> StreamingQuery:
     """Land a stream of records unchanged in a Parquet folder (exactly once)."""
-    return (records.writeStream.format("parquet").option("path", out_dir)
-            .option("checkpointLocation", checkpoint).outputMode("append").start())
+    return _start_landing(records, checkpoint,
+                          lambda new, batch_id: _replace_batch(new, out_dir, batch_id), trigger)
 
 
 def start_raw_to_metric_json(raw: DataFrame, rules: list[FarmRule], out_dir: str,
@@ -96,11 +164,13 @@ def start_raw_to_metric_json(raw: DataFrame, rules: list[FarmRule], out_dir: str
 
     Bad records never stop the query; they simply yield no document.
     """
-    docs = samples_of(record_outcomes(without_copies(raw), rules, dedupe=False)).select(
-        "kpartition", "koffset", "ordinal", metric_document().alias("doc"))
-    writer = (docs.writeStream.format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        docs = samples_of(record_outcomes(new, rules, dedupe=False)).select(
+            "kpartition", "koffset", "ordinal", metric_document().alias("doc"))
+        _replace_batch(docs, out_dir, batch_id)
+
+    return _start_landing(raw, checkpoint, write, trigger, "1 second")
 
 
 def start_logs_to_metrics(raw: DataFrame, rules: list[FarmRule], samples_dir: str,
@@ -108,34 +178,33 @@ def start_logs_to_metrics(raw: DataFrame, rules: list[FarmRule], samples_dir: st
                           trigger: dict | None = None) -> StreamingQuery:
     """Samples table and rejects table from the raw topic, each batch written exactly once."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        outcomes = record_outcomes(batch, rules).persist()
+    def write(new: DataFrame, batch_id: int) -> None:
+        outcomes = record_outcomes(new, rules, dedupe=False).persist()
         try:
             _replace_batch(samples_of(outcomes).select(*SAMPLE_COLUMNS), samples_dir, batch_id)
             _replace_batch(rejects_of(outcomes), rejects_dir, batch_id)
         finally:
             outcomes.unpersist()
 
-    return (without_copies(raw).writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+    return _start_landing(raw, checkpoint, write, trigger)
 
 
 def start_reject_quarantine(raw: DataFrame, rules: list[FarmRule], out_dir: str,
                             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append rejected raw records with their reason to a quarantine folder."""
-    rejects = rejects_of(record_outcomes(without_copies(raw), rules, dedupe=False))
-    return (rejects.writeStream.format("parquet").option("path", out_dir)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        _replace_batch(rejects_of(record_outcomes(new, rules, dedupe=False)), out_dir, batch_id)
+
+    return _start_landing(raw, checkpoint, write, trigger)
 
 
 def start_metric_records_to_table(records: DataFrame, samples_dir: str, rejects_dir: str,
                                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Typed samples table and quarantine from the metric topic, each batch exactly once."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = metric_outcomes(batch).persist()
+    def write(new: DataFrame, batch_id: int) -> None:
+        out = metric_outcomes(new, dedupe=False).persist()
         try:
             _replace_batch(out.where(F.col("reason").isNull()).select(*DECODED_COLUMNS),
                            samples_dir, batch_id)
@@ -145,67 +214,78 @@ def start_metric_records_to_table(records: DataFrame, samples_dir: str, rejects_
         finally:
             out.unpersist()
 
-    return (without_copies(records).writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+    return _start_landing(records, checkpoint, write, trigger)
 
 
 def start_latest_gauges(records: DataFrame, out_dir: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Latest value of each series kept in streaming state; the table is refreshed per batch."""
-    decoded = metric_outcomes(without_copies(records), dedupe=False).where(
-        F.col("reason").isNull())
-    latest = gauges.latest_gauges(decoded)
+    """Latest value of each series kept in streaming state; a batch writes the series it changed.
+
+    Copies of a record leave the latest value as it is, so they need no removal. See
+    :func:`read_latest_gauges` for the table.
+    """
+    decoded = metric_outcomes(records, dedupe=False).where(F.col("reason").isNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _replace_batch(batch.select(*GAUGE_COLUMNS), out_dir, batch_id)
 
-    return (latest.writeStream.outputMode("complete").foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
+    return (gauges.latest_gauges(decoded).writeStream.outputMode("update")
+            .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
+def read_latest_gauges(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each series as the last batch that changed it left it."""
+    newest = F.max_by(F.struct("value", "event_time", "updated_at"), F.col("batch"))
+    return (spark.read.parquet(out_dir).groupBy(*SERIES).agg(newest.alias("w"))
+            .select(*SERIES, "w.*").select(*GAUGE_COLUMNS))
+
+
 def start_gauge_snapshot(records: DataFrame, snapshot_dir: str, exposition_dir: str,
                          checkpoint: str, ttl_seconds: float = gauges.DEFAULT_TTL_SECONDS,
                          trigger: dict | None = None) -> StreamingQuery:
     """The exporter: after each batch, a new snapshot version and its exposition text.
 
-    Batch N reads snapshot version N-1 (the newest earlier version), upserts the batch's samples,
-    expires stale series and writes version N; a replayed batch rewrites the same version from the
-    same input, so the snapshot is unchanged by replays. The previous version stays readable
-    until the new one is complete.
+    Batch N reads the newest earlier snapshot version, takes the latest sample of each series in it
+    and in the batch, expires stale series and writes version N; a replayed batch rewrites the same
+    version from the same input. Copies of a record change nothing. A version is complete once it
+    has its success marker, and the last KEPT_VERSIONS stay readable.
     """
+    made: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = metric_outcomes(batch).where(F.col("reason").isNull())
+        decoded = metric_outcomes(batch, dedupe=False).where(F.col("reason").isNull()).withColumn(
+            "updated_at", F.col("event_time"))
+        candidates = decoded.select(*STATE_COLUMNS)
         previous = _latest_version(spark, snapshot_dir, before=batch_id)
-        if previous is None:
-            state = spark.createDataFrame([], gauges_schema())
-        else:
-            state = spark.read.parquet(previous)
-        snapshot = gauges.merge_gauge_snapshot(state, decoded, ttl_seconds=ttl_seconds)
-        target = os.path.join(snapshot_dir, f"version={batch_id}")
-        snapshot.write.mode("overwrite").parquet(target)
-        written = spark.read.parquet(target)
-        (written.select(exposition_line().alias("line")).orderBy("line").coalesce(1)
-         .write.mode("overwrite").text(os.path.join(exposition_dir, f"version={batch_id}")))
-
-    return (without_copies(records).writeStream.foreachBatch(write_batch)
+        if previous is not None:
+            candidates = candidates.unionByName(spark.read.parquet(previous))
+        rest = [c for c in STATE_COLUMNS if c not in SERIES]
+        latest = candidates.groupBy(*SERIES).agg(
+            F.max_by(F.struct(*rest), gauges.sample_order()).alias("w")).select(*SERIES, "w.*")
+        as_of = candidates.agg(F.max("event_time")).first()[0]
+        version = f"version={batch_id}"
+        snapshot = os.path.join(snapshot_dir, version)
+        (latest.where(gauges.live(latest, F.lit(as_of).cast("timestamp"), ttl_seconds))
+         .select(*STATE_COLUMNS).write.mode("overwrite").parquet(snapshot))
+        exposition = os.path.join(exposition_dir, version)
+        (spark.read.parquet(snapshot).select(exposition_line().alias("line"))
+         .write.mode("overwrite").text(exposition))
+        made.extend([snapshot, exposition])
+        while len(made) > 2 * KEPT_VERSIONS:  # Only versions that this run wrote are removed.
+            path, files = _hadoop_path(spark, made.pop(0))
+            files.delete(path, True)
+
+    return (records.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
-def gauges_schema():
-    from gaugeflow.schemas import GAUGE_SCHEMA
-    return GAUGE_SCHEMA
-
-
 def _versions(spark: SparkSession, folder: str) -> list[int]:
     """Complete version numbers under a snapshot folder, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = _hadoop_path(spark, folder)
     if not fs.exists(path):
         return []
     out = []
@@ -234,7 +314,7 @@ def start_metric_topic_sink(raw: DataFrame, rules: list[FarmRule], servers: str,
 
     Kafka sinks are at-least-once: after a restart a batch may be written again, never lost.
     """
-    docs = samples_of(record_outcomes(without_copies(raw), rules, dedupe=False)).select(
+    docs = samples_of(record_outcomes(raw, rules, dedupe=False)).select(
         metric_document().alias("value"))
     return (docs.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
             .option("topic", topic).option("checkpointLocation", checkpoint)
