@@ -26,7 +26,7 @@ from gaugeflow.llm import text
 from gaugeflow.llm.shared import send_package, written
 
 WINDOW = 50
-TRIGGER = 16
+TRIGGER = 24
 _CODES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
