@@ -8,9 +8,9 @@ lie in phrases with equal triggers, wherever they stand, and repeated text gives
 The corpus is then settled through the dictionary of phrases:
 
 * a trigger that only one document has ends the search for its windows;
-* where a trigger has one phrase in all documents, all but the first document lose the whole phrase;
-* only where phrases differ around a trigger, at the edges of repeated passages, are their windows
-  sorted one by one.
+* of the documents with equal phrases, all but the first lose the whole phrase;
+* only where phrases differ around a trigger, at the edges of repeated passages, are the windows of
+  each phrase's first document sorted one by one.
 """
 
 from __future__ import annotations
@@ -27,9 +27,15 @@ from gaugeflow.llm.shared import send_package, written
 
 WINDOW = 50
 TRIGGER = 24
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _CODES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def _named(keys: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """One hash for a key and a phrase; phrase 0 leaves the key as it is."""
+    return keys + phrases.astype(np.uint64) * _SPREAD
+
+
 class Phrases:
     """The phrases of several texts: owner (the text), trigger, and the windows [first, last)."""
 
@@ -59,7 +65,7 @@ class Phrases:
         self.owner = np.searchsorted(starts, self.first, "right") - 1
 
     def hashes(self) -> np.ndarray:
-        return text.span_hashes(self.sums, self.first, self.last + WINDOW - 1)
+        return text.span_hashes(self.sums, self.first, self.last + WINDOW - 1).astype(np.uint32)
 
     def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places, hashes and owners of all windows of the chosen phrases."""
@@ -92,27 +98,27 @@ _DEALT = "bucket int, keys binary, phrases binary, owners binary"
 
 
 def _settled(group: pa.Table) -> pa.Table:
-    """What each document learns of a key: True if an earlier one has all of it, null if unclear.
+    """What each document learns of a phrase: True if an earlier one has it, null if unclear.
 
-    Phrases that differ under one key leave it unclear. A document for which nothing can be found
-    gets no row.
+    Phrases that differ under one key leave it unclear whether they have windows in common. Their
+    first documents stand for the others there. A document for which nothing can be found gets no
+    row.
     """
     keys, phrases, owners = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in
                              (("keys", np.uint64), ("phrases", np.uint32), ("owners", np.int64)))
-    order = np.lexsort((owners, keys))
+    order = np.lexsort((owners, phrases, keys))
     keys, phrases, owners = keys[order], phrases[order], owners[order]
-    edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    size = np.diff(np.append(edges, len(keys)))
-
-    def spread(x: np.ndarray) -> np.ndarray:
-        return np.repeat(x, size)
-
-    first = spread(owners[edges])
-    several = spread(np.maximum.reduceat(owners, edges)) > first
-    differ = spread(np.maximum.reduceat(phrases, edges) != np.minimum.reduceat(phrases, edges))
-    told = several & (differ | (owners > first))
-    return pa.table({"id": owners[told], "key": keys[told].view(np.int64),
-                     "whole": pa.array(np.ones(told.sum(), bool), mask=differ[told])})
+    new_key = np.concatenate([[True], keys[1:] != keys[:-1]])
+    new_phrase = new_key | np.concatenate([[True], phrases[1:] != phrases[:-1]])
+    new_row = new_phrase | np.concatenate([[True], owners[1:] != owners[:-1]])
+    edges = np.flatnonzero(new_key)
+    several = np.maximum.reduceat(owners, edges) > np.minimum.reduceat(owners, edges)
+    differ = np.add.reduceat(new_phrase, edges, dtype=int) > 1
+    unclear = (several & differ)[np.cumsum(new_key) - 1]
+    repeated = owners > owners[np.flatnonzero(new_phrase)][np.cumsum(new_phrase) - 1]
+    told = new_row & (repeated | unclear)
+    return pa.table({"id": owners[told], "key": _named(keys, phrases)[told].view(np.int64),
+                     "whole": pa.array(np.ones(told.sum(), bool), mask=~repeated[told])})
 
 
 def _findings(dealt: DataFrame) -> DataFrame:
@@ -140,7 +146,7 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id",
         for batch in batches:
             ids, found = batch.column("id").to_numpy(), []
             for a, _, _, _, p in _parsed(batch):
-                found.append((p.trigger, p.hashes().astype(np.uint32), ids[a + p.owner]))
+                found.append((p.trigger, p.hashes(), ids[a + p.owner]))
             if found:
                 yield _dealt(*map(np.concatenate, zip(*found, strict=True)), n_buckets)
 
@@ -208,7 +214,7 @@ def _held(keys: np.ndarray, owner: np.ndarray, sets: pa.Array) -> np.ndarray:
 
 
 def _chosen(p: Phrases, sets: pa.Array) -> np.ndarray:
-    return _held(p.trigger, p.owner, sets)
+    return _held(_named(p.trigger, p.hashes()), p.owner, sets)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
