@@ -16,25 +16,19 @@ from gaugeflow.functions.patterns import SPACE
 # A decimal number: optional sign, digits with an optional fraction or a fraction alone, an
 # optional exponent; or inf, infinity, nan in any case. White space may surround it.
 _NUMBER = (
-    "(?s)^" + SPACE + "*"
-    r"([+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:infinity|inf|nan)))"
-    + SPACE + "*$"
+    "^" + SPACE + "*"
+    r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:infinity|inf|nan))"
+    + SPACE + r"*\z"
 )
+_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
 def text_to_double(text: Column) -> Column:
     """Nearest double of a decimal number written as text; NULL when it is not a number."""
-    core = F.regexp_extract(text, _NUMBER, 1)
-    lowered = F.lower(core)
-    return (
-        F.when(text.isNull() | (core == ""), F.lit(None).cast("double"))
-        .when(lowered.endswith("nan"), F.lit(float("nan")))
-        .when(lowered.contains("inf"),
-              F.when(core.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .otherwise(core.try_cast("double"))
-    )
+    # Of the texts that fit the pattern, only a nan with a sign has no cast.
+    return F.when(text.rlike(_NUMBER), F.coalesce(
+        F.btrim(text, F.lit(_SPACES)).try_cast("double"), F.lit(float("nan"))))
 
 
 def digits_to_double(text: Column) -> Column:

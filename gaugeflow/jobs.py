@@ -385,7 +385,7 @@ SECOND_LOAD_FROM = "2026-03-04 12:00:00+00:00"
 
 def metrics_idempotent_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples of two overlapping raw-record loads merged by key into one metrics table."""
-    from gaugeflow.plans.upsert import load_into
+    from gaugeflow.plans.upsert import load_into, read_metrics
     from gaugeflow.streaming.services import scratch_root
     raw = _raw(spark, tables_dir)
     rules = _rules(spark, tables_dir)
@@ -393,6 +393,6 @@ def metrics_idempotent_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     first = raw.where(F.col("kafka_ts") < F.lit(FIRST_LOAD_BEFORE).cast("timestamp"))
     second = raw.where(F.col("kafka_ts") >= F.lit(SECOND_LOAD_FROM).cast("timestamp"))
     load_into(spark, table_dir, 1, logs.logs_to_metrics(first, rules))
-    final = load_into(spark, table_dir, 2, logs.logs_to_metrics(second, rules))
-    return spark.read.parquet(final)
+    load_into(spark, table_dir, 2, logs.logs_to_metrics(second, rules))
+    return read_metrics(spark, table_dir, 2)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.jsonvalue import (
-    as_string, field, is_json_null, is_object, is_string, parse_single_json, starts_object,
+    as_string, field, json_type, parse_single_json, starts_object,
 )
 
 UNKNOWN = "Unknown"
@@ -30,20 +30,31 @@ KNOWN_CLASSES = [
 ]
 
 
+# Where each field of the two layouts lies.
+_PATHS = {
+    "message": ".message", "hostname": ".hostname", "host_parent": ".host", "host_name": ".host.name",
+    "log_path": ".log_path", "log_parent": ".log", "file_parent": ".log.file",
+    "file_path": ".log.file.path",
+}
+
+
+def _absent_or_object(value: Column) -> Column:
+    return value["kind"].isNull() | value["kind"].startswith("OBJECT")
+
+
 def _flat_or_nested(flat: Column, parent_ok: Column, nested: Column):
     """(value, ok) for a key that prefers a flat field and falls back to a nested one.
 
     ``parent_ok`` says whether every nested parent that is present is an object.
     """
-    flat_used = flat.isNotNull() & ~F.coalesce(as_string(flat) == F.lit(UNKNOWN), F.lit(False))
-    flat_ok = is_json_null(flat) | is_string(flat)
-    nested_ok = parent_ok & (nested.isNull() | is_json_null(nested) | is_string(nested))
-    value = (F.when(flat_used, F.when(flat_ok, as_string(flat)))
+    flat_used = flat["kind"].isNotNull() & ~F.coalesce(flat["text"] == UNKNOWN, F.lit(False))
+    flat_ok = flat["kind"].isin("VOID", "STRING")
+    nested_ok = parent_ok & (nested["kind"].isNull() | nested["kind"].isin("VOID", "STRING"))
+    value = (F.when(flat_used, F.when(flat_ok, flat["text"]))
              .when(~nested_ok, F.lit(None).cast("string"))
-             .when(nested.isNull(), F.lit(UNKNOWN))
-             .otherwise(as_string(nested)))
-    ok = F.when(flat_used, flat_ok).otherwise(nested_ok)
-    return value, ok
+             .when(nested["kind"].isNull(), F.lit(UNKNOWN))
+             .otherwise(nested["text"]))
+    return value, F.when(flat_used, flat_ok).otherwise(nested_ok)
 
 
 def open_envelope(decoded: DataFrame) -> DataFrame:
@@ -52,46 +63,42 @@ def open_envelope(decoded: DataFrame) -> DataFrame:
     Adds ``json_ok`` (the text is exactly one JSON value), ``is_object``, ``message``, ``host``,
     ``host_ok``, ``log_path``, ``path_ok`` and ``reject_reason`` (invalid_json or bad_envelope).
     A rejected record has NULL message, host and log_path.
+
+    One projection parses the text, the next takes each field once, the next its JSON type and
+    text, and the later ones only compare those.
     """
-    parsed = parse_single_json(F.col("text"))
-    df = decoded.withColumn("_parsed", parsed)
-    p = F.col("_parsed")
-    json_ok = p.isNotNull()
-    obj = json_ok & starts_object(F.col("text"))
-
-    message = field(p, ".message")
-    host_parent = field(p, ".host")
-    host_value, host_ok = _flat_or_nested(
-        field(p, ".hostname"),
-        host_parent.isNull() | is_object(host_parent),
-        field(p, ".host.name"),
-    )
-    log_parent = field(p, ".log")
-    file_parent = field(p, ".log.file")
-    path_parents_ok = (log_parent.isNull() | is_object(log_parent)) & (
-        file_parent.isNull() | is_object(file_parent))
-    path_value, path_ok = _flat_or_nested(
-        field(p, ".log_path"), path_parents_ok, field(p, ".log.file.path"))
-    path_ok = path_ok & path_value.isNotNull()
-
-    message_ok = is_string(message)
-    reason = (F.when(~json_ok, F.lit(INVALID_JSON))
-              .when(~obj | ~F.coalesce(message_ok, F.lit(False))
-                    | ~F.coalesce(host_ok, F.lit(False)) | ~F.coalesce(path_ok, F.lit(False)),
-                    F.lit(BAD_ENVELOPE)))
-    good = reason.isNull()
-    return (df
-            .withColumn("json_ok", json_ok)
-            .withColumn("is_object", obj)
-            .withColumn("host_ok", F.when(obj, F.coalesce(host_ok, F.lit(False))))
-            .withColumn("path_ok", F.when(obj, F.coalesce(path_ok, F.lit(False))))
-            .withColumn("host_any", F.when(obj, host_value))
-            .withColumn("path_any", F.when(obj, path_value))
-            .withColumn("reject_reason", reason)
-            .withColumn("message", F.when(good, as_string(message)))
-            .withColumn("host", F.when(good, host_value))
-            .withColumn("log_path", F.when(good, path_value))
-            .drop("_parsed"))
+    parsed = decoded.withColumn("_parsed", parse_single_json(F.col("text")))
+    found = parsed.withColumns({f"_{n}": field(F.col("_parsed"), path) for n, path in _PATHS.items()})
+    typed = found.withColumns({f"_{n}": F.struct(
+        json_type(F.col(f"_{n}")).alias("kind"), as_string(F.col(f"_{n}")).alias("text"))
+        for n in _PATHS})
+    of = {n: F.col(f"_{n}") for n in _PATHS}
+
+    json_ok = F.col("_parsed").isNotNull()
+    host, host_ok = _flat_or_nested(of["hostname"], _absent_or_object(of["host_parent"]),
+                                    of["host_name"])
+    path, path_ok = _flat_or_nested(
+        of["log_path"], _absent_or_object(of["log_parent"]) & _absent_or_object(of["file_parent"]),
+        of["file_path"])
+    is_object = F.col("is_object")
+    checked = (typed
+               .withColumns({"json_ok": json_ok,
+                             "is_object": json_ok & starts_object(F.col("text"))})
+               .withColumns({"host_any": F.when(is_object, host),
+                             "path_any": F.when(is_object, path),
+                             "host_ok": F.when(is_object, F.coalesce(host_ok, F.lit(False))),
+                             "path_ok": F.when(is_object, F.coalesce(
+                                 path_ok & path.isNotNull(), F.lit(False)))}))
+    fits = (is_object & F.coalesce(of["message"]["kind"] == "STRING", F.lit(False))
+            & F.col("host_ok") & F.col("path_ok"))
+    good = F.col("reject_reason").isNull()
+    return (checked
+            .withColumn("reject_reason", F.when(~F.col("json_ok"), INVALID_JSON)
+                        .when(~fits, BAD_ENVELOPE))
+            .withColumns({"message": F.when(good, of["message"]["text"]),
+                          "host": F.when(good, F.col("host_any")),
+                          "log_path": F.when(good, F.col("path_any"))})
+            .drop("_parsed", *[f"_{n}" for n in _PATHS]))
 
 
 def extract_component(log_path: Column) -> Column:

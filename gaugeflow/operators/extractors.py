@@ -156,13 +156,7 @@ OFCTL_DUMP_PORTS_BLOCK = (
 OFCTL_DUMP_PORTS_METRICS = ["rx_pkts", "rx_bytes", "rx_drop", "rx_errs", "rx_frame", "rx_over",
                             "rx_crc", "tx_pkts", "tx_bytes", "tx_drop", "tx_errs", "tx_coll"]
 
-_STOPWATCH_BLOCK = java_pattern(STOPWATCH_BLOCK)
-_STOPWATCH_BLOCK_AT_START = java_pattern(STOPWATCH_BLOCK, anchored=True)
 _MEMORY_PAIR = java_pattern(MEMORY_PAIR)
-_INC_ENGINE_BLOCK = java_pattern(INC_ENGINE_BLOCK)
-_INC_ENGINE_BLOCK_AT_START = java_pattern(INC_ENGINE_BLOCK, anchored=True)
-_OFCTL_BLOCK = java_pattern(OFCTL_DUMP_PORTS_BLOCK)
-_OFCTL_BLOCK_AT_START = java_pattern(OFCTL_DUMP_PORTS_BLOCK, anchored=True)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -2,40 +2,57 @@
 
 Each load replaces the rows whose key (kpartition, koffset, ordinal) it carries and inserts the
 rest, so loading overlapping record ranges, or the same range twice, never duplicates or drops a
-row. Without a transactional table format the table is a folder of versions: a load reads the
-newest complete version and writes the next one, and readers keep using the previous version
-until the new one is complete.
+row. The table is a folder of parts: ``p`` is the topic partition, ``r`` a range of offsets and
+``version`` the load that wrote the part. A load merges and writes only the ranges that it has
+samples of; readers take the newest version of each range, up to the last load that they know to
+be complete.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.schemas import SAMPLE_COLUMNS, SAMPLE_KEY
 
+# Samples are stored by ranges of so many offsets of a topic partition.
+OFFSET_RANGE = 1_000_000
 
-def merge_samples(table: DataFrame | None, load: DataFrame) -> DataFrame:
-    """Rows of ``table`` whose key the load lacks, plus every row of the load.
+_RANGE = ["p", "r"]
+_SCHEMA = ("kpartition int, koffset long, ordinal int, name string, time string, "
+           "event_time timestamp, host string, component string, farm string, metric string, "
+           "interval string, info string, port string, value double, p int, r long, version int")
 
-    One shuffle join on the key; the anti join keeps only keys absent from the load.
-    """
-    new = load.select(*SAMPLE_COLUMNS)
-    if table is None:
-        return new
-    kept = table.select(*SAMPLE_COLUMNS).join(new.select(*SAMPLE_KEY), SAMPLE_KEY, "left_anti")
-    return kept.unionByName(new)
+
+def read_metrics(spark: SparkSession, table_dir: str, version: int,
+                 ranges: list[str] | None = None) -> DataFrame:
+    """The table after load number ``version``, or only its ranges ``p/r`` of the list."""
+    parts = spark.read.schema(_SCHEMA).parquet(table_dir).where(F.col("version") <= version)
+    if ranges is not None:
+        parts = parts.where(F.concat_ws("/", *_RANGE).isin(ranges))
+    newest = parts.groupBy(*_RANGE).agg(F.max("version").alias("version"))
+    return parts.join(newest, [*_RANGE, "version"], "left_semi").select(*SAMPLE_COLUMNS)
 
 
-def load_into(spark: SparkSession, table_dir: str, version: int, load: DataFrame) -> str:
-    """Merge ``load`` into version ``version - 1`` of the table and write version ``version``.
+def load_into(spark: SparkSession, table_dir: str, version: int, load: DataFrame) -> None:
+    """Merge ``load`` into the table as load number ``version``; the first has number 1.
 
-    Re-running a load with the same version number rewrites that version from the same
-    inputs, so a retried load leaves the table unchanged.
+    Re-running a load with the same number replaces what it wrote from the same inputs, so a
+    retried load leaves the table unchanged.
     """
-    previous = os.path.join(table_dir, f"version={version - 1}")
-    table = spark.read.parquet(previous) if version > 1 else None
-    target = os.path.join(table_dir, f"version={version}")
-    merge_samples(table, load).write.mode("overwrite").parquet(target)
-    return target
+    new = load.select(*SAMPLE_COLUMNS, F.col("kpartition").alias("p"),
+                      F.floor(F.col("koffset") / OFFSET_RANGE).alias("r")).persist()
+    try:
+        merged = new
+        if version > 1:
+            touched = [x[0] for x in new.select(F.concat_ws("/", *_RANGE)).distinct().collect()]
+            kept = read_metrics(spark, table_dir, version - 1, touched).join(
+                new.select(*SAMPLE_KEY), SAMPLE_KEY, "left_anti")
+            merged = new.unionByName(kept.select(
+                "*", F.col("kpartition").alias("p"),
+                F.floor(F.col("koffset") / OFFSET_RANGE).alias("r")))
+        (merged.withColumn("version", F.lit(version)).hint("rebalance", *_RANGE)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*_RANGE, "version").parquet(table_dir))
+    finally:
+        new.unpersist()

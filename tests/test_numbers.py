@@ -9,6 +9,7 @@ from gaugeflow.functions.numbers import text_to_double
 CASES = {
     "1": 1.0, " -2.5 ": -2.5, "+.5": 0.5, "1e3": 1000.0, "1.": 1.0, "-inf": -math.inf,
     "+Infinity": math.inf, "NaN": math.nan, "-nan": math.nan,
+    "\u00a07\u3000": 7.0, "\x1c8\r": 8.0, "1e999": math.inf, "-INF\n": -math.inf, "+nan": math.nan,
     # Not numbers: underscores, non-ASCII digits, hex, type suffixes, empty text.
     "1_0": None, "٣": None, "0x10": None, "1d": None, "": None, "abc": None,
 }
