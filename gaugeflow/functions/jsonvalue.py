@@ -47,10 +47,6 @@ def is_string(value: Column) -> Column:
     return json_type(value) == "STRING"
 
 
-def is_json_null(value: Column) -> Column:
-    return F.is_variant_null(value)
-
-
 def is_object(value: Column) -> Column:
     return json_type(value).startswith("OBJECT")
 
