@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.exposition import exposition_line
-from gaugeflow.operators import dedupe, documents, gauges
+from gaugeflow.operators import dedupe, documents, gauges, history
 from gaugeflow.operators.envelope import (
     classify_message as _classify, extract_component as _component, open_envelope,
     route_by_class as _route,
 )
 from gaugeflow.operators.farms import farm_of, farm_rules_audit as _audit, load_rules
-from gaugeflow.plans import logs, reports
-from gaugeflow.schemas import SERIES
+from gaugeflow.plans import exchange, logs, reports
 from gaugeflow.sources import metrics, tables
 from gaugeflow.sources.records import decode_payload as _decode, distinct_records
+from gaugeflow.streaming.services import scratch_root
 
 # The week that the minute-by-minute scrape replay covers, both ends included.
 SCRAPE_FIRST_MINUTE = "2026-03-02 00:01:00+00:00"
@@ -53,6 +53,13 @@ def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_envelope(_decode(distinct_records(_raw(spark, tables_dir))))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write the rows as a table in the shared folder, and read it back."""
+    path = os.path.join(scratch_root(rows.sparkSession, name), "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _usable(env: DataFrame) -> DataFrame:
     return env.where(F.col("reject_reason").isNull())
 
@@ -105,8 +112,8 @@ def route_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log rows of every decodable record: message, host, path, component, farm, class, reason."""
-    return logs.normalize_messages(_raw(spark, tables_dir), _rules(spark, tables_dir)).select(
-        *logs.LOG_COLUMNS)
+    rows = logs.normalize_messages(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    return _stored(rows.select(*logs.LOG_COLUMNS), "normalize_messages")
 
 
 def envelope_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +166,8 @@ def logs_to_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable records without samples, each with one reason."""
-    return logs.reject_bad_messages(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    rejects = logs.reject_bad_messages(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    return _stored(rejects, "reject_bad_messages")
 
 
 def _class_samples(spark: SparkSession, tables_dir: str, name: str, labels: list[str]) -> DataFrame:
@@ -275,6 +283,20 @@ def timestamp_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.timestamp_quality(_raw(spark, tables_dir), _rules(spark, tables_dir))
 
 
+def silent_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts without a record in the day before the newest record."""
+    raw = _raw(spark, tables_dir)
+    newest = raw.select(F.max("kafka_ts")).scalar()
+    return reports.silent_hosts(open_envelope(_decode(raw)), _rules(spark, tables_dir), newest)
+
+
+def port_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly traffic, drops and errors of every switch port."""
+    samples = logs.class_samples(_raw(spark, tables_dir), _rules(spark, tables_dir),
+                                 "ofctl_dump_ports")
+    return history.port_traffic(samples)
+
+
 def stopwatch_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of each operation's maximum duration."""
     samples = logs.class_samples(_raw(spark, tables_dir), _rules(spark, tables_dir), "stopwatch")
@@ -290,7 +312,8 @@ def decode_metric_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_json_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric records that cannot be decoded, with a reason."""
-    return metrics.metric_json_rejects(tables.read_metric_records(spark, tables_dir))
+    rejects = metrics.metric_json_rejects(tables.read_metric_records(spark, tables_dir))
+    return _stored(rejects, "metric_json_rejects")
 
 
 def latest_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,8 +343,9 @@ def stale_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_gauge_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next snapshot: metric samples upserted into the stored one, stale series expired."""
-    return gauges.merge_gauge_snapshot(tables.read_gauge_state(spark, tables_dir),
-                                       _decoded_metrics(spark, tables_dir))
+    merged = gauges.merge_gauge_snapshot(tables.read_gauge_state(spark, tables_dir),
+                                         _decoded_metrics(spark, tables_dir))
+    return _stored(merged, "merge_gauge_snapshot")
 
 
 def gauge_state_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,6 +361,36 @@ def gauge_minute_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        SCRAPE_FIRST_MINUTE, SCRAPE_LAST_MINUTE)
 
 
+def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples at which a coverage total fell, as a restarted daemon counts from zero."""
+    return history.counter_resets(_decoded_metrics(spark, tables_dir))
+
+
+def northd_status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each northbound daemon was active, on standby or paused."""
+    return history.northd_status_periods(_decoded_metrics(spark, tables_dir))
+
+
+def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metric topic as a table of one row per series and hour."""
+    return _stored(history.hourly_rollup(_decoded_metrics(spark, tables_dir)), "hourly_rollup")
+
+
+def metric_history_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole metric history as timestamped exposition text, written as files and listed."""
+    lines = _stored(exchange.metric_history(_decoded_metrics(spark, tables_dir)), "metric_history")
+    exchange.write_history(lines, os.path.join(scratch_root(spark, "metric_history"), "text"))
+    return lines.select("name", "event_time", "line")
+
+
+def reconcile_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples of the raw logs against those on the metric topic; lost ones go to a folder."""
+    matched = _stored(exchange.matched_samples(_samples(spark, tables_dir),
+                                               _decoded_metrics(spark, tables_dir)), "matched")
+    exchange.write_missing(matched, os.path.join(scratch_root(spark, "missing_samples"), "text"))
+    return exchange.reconciliation(matched)
+
+
 def series_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct series per name and farm."""
     return gauges.series_cardinality(_decoded_metrics(spark, tables_dir))
@@ -373,9 +427,6 @@ def write_metric_json_exposition(spark: SparkSession, tables_dir: str, out_dir:
     lines.orderBy("line").coalesce(1).write.mode("overwrite").text(out_dir)
 
 
-
-
-
 # --- Keyed loads -------------------------------------------------------------------------------
 
 # Two overlapping loads of the captured week: before the first bound, and from the second on.
@@ -386,7 +437,6 @@ SECOND_LOAD_FROM = "2026-03-04 12:00:00+00:00"
 def metrics_idempotent_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples of two overlapping raw-record loads merged by key into one metrics table."""
     from gaugeflow.plans.upsert import load_into, read_metrics
-    from gaugeflow.streaming.services import scratch_root
     raw = _raw(spark, tables_dir)
     rules = _rules(spark, tables_dir)
     table_dir = os.path.join(scratch_root(spark, "metrics_idempotent_upsert"), "metrics")

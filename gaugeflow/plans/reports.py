@@ -7,17 +7,19 @@ the single shuffle; none of them sorts or collects a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.farms import FarmRule
-from gaugeflow.plans.logs import record_outcomes, rejects_of, samples_of
+from gaugeflow.functions.times import line_time_to_timestamp, seconds_between
+from gaugeflow.operators.farms import FarmRule, farm_of
+from gaugeflow.plans.logs import opaque, record_outcomes, rejects_of, samples_of
 from gaugeflow.schemas import SERIES
 from gaugeflow.functions.jsonvalue import field, is_string, parse_single_json, starts_object
 from gaugeflow.sources.records import decoded_text, distinct_records
 
 OK = "ok"
 DEFAULT_LAG_SECONDS = 600
+DEFAULT_SILENCE_SECONDS = 86_400
 
 
 def _sample_counts(outcomes: DataFrame) -> DataFrame:
@@ -93,7 +95,6 @@ def late_samples(samples: DataFrame, lag_seconds: float = DEFAULT_LAG_SECONDS) -
 
 def timestamp_quality(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
     """Per host, sample-bearing records and those whose time text does not parse."""
-    from gaugeflow.functions.times import line_time_to_timestamp
     out = _sample_counts(record_outcomes(raw, rules))
     ok = out.where(F.col("_n") > 0)
     bad = line_time_to_timestamp(F.col("time")).isNull()
@@ -103,6 +104,22 @@ def timestamp_quality(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
                  F.min(F.when(bad, F.col("time"))).alias("example")))
 
 
+def silent_hosts(envelopes: DataFrame, rules: list[FarmRule], as_of: Column,
+                 age_seconds: float = DEFAULT_SILENCE_SECONDS) -> DataFrame:
+    """Hosts whose newest record is more than ``age_seconds`` older than ``as_of``.
+
+    Any record with a usable envelope shows that its shipper lives; records after ``as_of`` do not
+    count. A null host is a host of its own.
+    """
+    opened = opaque(envelopes.select("host", "kafka_ts", "reject_reason"))
+    usable = opened.where(F.col("reject_reason").isNull() & (F.col("kafka_ts") <= as_of))
+    seen = usable.groupBy("host").agg(F.max("kafka_ts").alias("last_seen"))
+    silence = seconds_between(as_of, F.col("last_seen"))
+    return (seen.select("host", farm_of(F.col("host"), rules).alias("farm"), "last_seen",
+                        silence.alias("silent_seconds"))
+            .where(F.col("silent_seconds") > F.lit(float(age_seconds))))
+
+
 def stopwatch_quantiles_approx(stopwatch_samples: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of each operation's maximum duration.
 
