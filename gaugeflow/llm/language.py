@@ -115,10 +115,18 @@ class KernelClassifier:
 
 
 def _learned(documents: DataFrame, held: F.Column, learn_each: int) -> KernelClassifier:
-    """A classifier from the first ``learn_each`` usable texts of each language by hash of the id."""
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    """A classifier from the first ``learn_each`` usable texts of each language by hash of the id.
+
+    Only the share of hashes that holds about twice as many texts is put in order, so that a
+    language with most of the documents does not send them all to one task.
+    """
+    place = F.xxhash64("id")
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(place, "id"))
     usable = documents.where(~held & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = usable.select("id", "lang").withColumn("nth", nth).where(F.col("nth") <= learn_each)
+    counts = usable.groupBy("lang").agg(F.count("*").alias("texts"))
+    first = place / 2.0 ** 64 + 0.5 <= (2 * learn_each + 100) / F.col("texts")
+    chosen = (usable.select("id", "lang").join(F.broadcast(counts), "lang").where(first)
+              .select("id", "lang").withColumn("nth", nth).where(F.col("nth") <= learn_each))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
