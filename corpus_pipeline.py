@@ -9,12 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeflow.llm.decontaminate import without_leaks
 from gaugeflow.llm.jaccard import near_duplicates
 from gaugeflow.llm.language import in_known_languages
-from gaugeflow.llm.mixing import mixed_documents
+from gaugeflow.llm.mixing import in_whole_documents
 from gaugeflow.llm.shared import written
 from gaugeflow.llm.tokens import tokenized
 
@@ -38,13 +37,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have weights 3, 1 and 2 in turn.
 
-    A document stands in the result as often as the mix takes its words, to the nearest number.
+    Documents are taken whole, so many of each source that their words meet its share of the mix.
     """
-    mix = mixed_documents(docs, [3, 1, 2], 1.5).where("taken > 0").select(
-        F.col("doc_id").alias("taken_id"), F.round(F.col("taken") / F.col("size")).alias("times"))
-    taken = docs.join(mix.where("times > 0").distinct(), F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select(
-        docs.columns)
+    return in_whole_documents(docs, [3, 1, 2], 1.5)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

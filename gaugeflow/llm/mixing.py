@@ -133,6 +133,41 @@ def mixed_documents(documents: DataFrame, weights: list[int], share: float, seed
                          "size", "source_size", "target", taken.alias("taken"))
 
 
+def in_whole_documents(documents: DataFrame, weights: list[int], share: float, seed: int = 0,
+                       block: int = 8, id_column: str = "doc_id", text_column: str = "text",
+                       source_column: str = "source") -> DataFrame:
+    """The documents, all columns kept, each standing as often as the mix takes it whole.
+
+    A source's seats say how many words it gives. Each of its documents is taken once for every
+    whole pass in them, and once more in a seeded order until the words left over are filled, to
+    the nearest document. A source with a seat keeps at least one document, so that it misses its
+    words by less than one document. Documents without words are left out, and rows with equal id
+    and text are taken alike. Only one row per source is sent to the documents.
+    """
+    worded = documents.where(F.col(text_column).rlike(WORD))
+    dealt = F.xxhash64(id_column, text_column, F.lit(seed))
+    # Parts are ranges of the hash, so that the order within and among them is that of the hash.
+    rows = written(worded.select(
+        F.col(source_column).alias("source"), dealt.alias("dealt"),
+        F.shiftright(dealt, 52).alias("part"),
+        F.regexp_count(F.col(text_column), F.lit(WORD)).cast("long").alias("size"))
+        .groupBy("source", "part", "dealt").agg(F.sum("size").alias("size")), "mix-sizes")
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    words = F.least(F.col("seats") * block, F.col("source_size") * MOST_PASSES)
+    plan = block_seats(source_targets(sizes, weights, share), block).select(
+        F.col("source").alias("mix_source"), F.floor(words / F.col("source_size")).alias("mix_passes"),
+        (words % F.col("source_size")).alias("mix_rest"))
+    first = (F.col("bytes_before") == 0) & (F.col("mix_passes") == 0) & (F.col("mix_rest") > 0)
+    nearest = 2 * F.col("bytes_before") + F.col("size") < 2 * F.col("mix_rest")
+    ends = prefix_sums(rows, ["source"], ["dealt"]).join(
+        plan, F.col("source").eqNullSafe(F.col("mix_source"))).groupBy("mix_source", "mix_passes").agg(
+        F.max(F.when(first | nearest, F.col("dealt"))).alias("mix_end"))
+    times = F.col("mix_passes") + F.when(dealt <= F.col("mix_end"), 1).otherwise(0)
+    taken = worded.join(F.broadcast(ends), F.col(source_column).eqNullSafe(F.col("mix_source")))
+    return taken.where(times > 0).withColumn(
+        "mix_copy", F.explode(F.sequence(F.lit(1), times.cast("int")))).select(documents.columns)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix ``documents`` with weights 3, 1 and 2 to one and a half times their words."""
     mix = mixed_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), [3, 1, 2], 1.5)

@@ -1,8 +1,9 @@
 """The pipeline's stages, each on what the one before kept."""
 
 import os
+from collections import Counter
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, source_mix
 
 
 def test_stages_keep_clean_documents_and_drop_the_rest(spark):
@@ -22,6 +23,20 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark):
     assert set(kept[3]) <= set(range(6)) and docs.count() >= 7
 
 
+def test_large_source_of_low_weight_keeps_its_share(spark):
+    sources = [f"s{i:02d}" for i in range(19)] + [None]
+    rows = [(f"{s} {i} " + "word " * 38, s, i) for s in sources for i in range(80 if s == "s01" else 10)]
+    docs = spark.createDataFrame([(n, *r) for n, r in enumerate(rows)] + [(None, " ", "s01", 0)],
+                                 "doc_id long, text string, source string, size int")
+    kept = source_mix(spark, docs, "")
+    assert kept.columns == docs.columns
+    times = Counter((r.source, r.doc_id) for r in kept.collect())
+    found = {s: sum(n for (t, _), n in times.items() if t == s) for s in sources}
+    # The others reach twice their words, which leaves 25 of its 80 documents to the large one.
+    assert abs(found.pop("s01") - 25) <= 1 and set(found.values()) == {20}
+    assert source_mix(spark, docs.limit(0), "").count() == 0
+
+
 def test_whole_run(spark):
     rows = run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
     assert len(rows) > 100 and sorted(r.start for r in rows)[0] == 0
