@@ -1,7 +1,8 @@
 """Benchmark items that documents hold, exactly or nearly.
 
 Every window of a document that is as long as an item, in words, gets a SimHash fingerprint of its
-word shingles. An index over eight blocks of the fingerprint bits finds all items within a Hamming
+word shingles. A document shorter than an item is one window, where it has enough shingles to be
+similar. An index over eight blocks of the fingerprint bits finds all items within a Hamming
 radius: if two fingerprints differ in at most RADIUS bits, then some block differs in at most an
 eighth of that. The candidates are then compared exactly, by the weighted Jaccard similarity of
 their shingles, a shingle weighing as often as it occurs. A window that shares no shingle with any
@@ -78,10 +79,10 @@ class ItemIndex:
         at = np.flatnonzero(self.maybe[shingles & np.uint64((1 << 22) - 1)])
         return at[np.isin(shingles[at], self.known)] if len(at) else at
 
-    def _alike(self, run: np.ndarray, counts: dict) -> float:
+    def _alike(self, run: np.ndarray, counts: dict, n: int) -> float:
         own = dict(zip(*np.unique(run, return_counts=True), strict=True))
         both = sum(min(n, counts.get(s, 0)) for s, n in own.items())
-        return both / (2 * len(run) - both)
+        return both / (len(run) + n - both)
 
     def search(self, shingles: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """The items in one text: item to (similarity, first word, words) of its best window."""
@@ -99,11 +100,13 @@ class ItemIndex:
     def _windows(self, part: np.ndarray, sums: np.ndarray, held: np.ndarray, begin: int, n_starts: int,
                  best: dict[int, tuple[float, int, int]]) -> None:
         for n, (items, prints, near, counts) in self.sizes.items():
-            starts = np.arange(min(n_starts, len(part) - n + 1))
-            starts = starts[held[starts + n] > held[starts]] if len(starts) else starts
+            short = begin == 0 and len(part) < n and len(part) / n >= self.similarity
+            width = len(part) if short else n
+            starts = np.arange(min(n_starts, len(part) - width + 1))
+            starts = starts[held[starts + width] > held[starts]] if len(starts) else starts
             if not len(starts):
                 continue
-            own = fingerprints(sums, starts, n)
+            own = fingerprints(sums, starts, width)
             found = np.zeros((len(starts), len(items)), bool)
             for block in range(BLOCKS):
                 found |= near[block, own[:, block]]
@@ -114,9 +117,9 @@ class ItemIndex:
                             i[order[:(apart <= self.radius).sum()]].tolist(), strict=True):
                 so_far = best.get(items[i], (0.0, 0, 0))[0]
                 if so_far < 1:
-                    alike = self._alike(part[starts[w]:starts[w] + n], counts[i])
+                    alike = self._alike(part[starts[w]:starts[w] + width], counts[i], n)
                     if alike >= self.similarity and alike > so_far:
-                        best[items[i]] = (alike, begin + int(starts[w]), n + SHINGLE_WORDS - 1)
+                        best[items[i]] = (alike, begin + int(starts[w]), width + SHINGLE_WORDS - 1)
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, dict[int, tuple[float, int, int]]]]:
         """Each text that holds items, by its place among the texts, with what it holds."""

@@ -16,10 +16,11 @@ def brute(documents, items, width=5, least=0.8):
         for i, item in items:
             want = runs((item or "").lower().split())
             n, counts = len(want), Counter(want)
-            for s in range(len(own) - n + 1) if n else ():
-                both = (Counter(own[s:s + n]) & counts).total()
-                if both / (2 * n - both) >= least:
-                    out[d, i] = max(out.get((d, i), 0), both / (2 * n - both))
+            size = min(n, len(own))  # A shorter document is compared as a whole.
+            for s in range(len(own) - size + 1) if size else ():
+                both = (Counter(own[s:s + size]) & counts).total()
+                if both / (size + n - both) >= least:
+                    out[d, i] = max(out.get((d, i), 0), both / (size + n - both))
     return out
 
 
@@ -40,11 +41,13 @@ def test_same_as_brute_force(spark):
             item = item[:-2]
         documents.append((d, " ".join([*words(d * 5), *item, *words(40)]).title()))
     documents.append((100, " ".join(words(5000))))
+    for i, item in items[:20]:
+        documents += [(200 + i, item.rsplit(" ", 1 + i % 2)[0]), (300 + i, item.split(" ", 9)[-1])]
     table = spark.createDataFrame([(*d, 1) for d in documents], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     want = brute(documents, items)
     got = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks(table, benchmark).collect()}
-    assert got == want and len(want) > 40
+    assert got == want and len(want) > 40 and {(200 + i, i) for i in range(20)} <= set(want)
     kept = {r.doc_id for r in without_leaks(table, benchmark).collect()}
     assert kept == {d for d, _ in documents} - {d for d, _ in want}
 
