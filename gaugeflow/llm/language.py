@@ -193,8 +193,14 @@ def languages(documents: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def in_known_languages(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents, all columns kept, whose language can be told; the rest are ``und``."""
-    model = classifier(documents, text_column=text_column)
+    """The documents, all columns kept, whose language can be told; the rest are ``und``.
+
+    Only texts that are null or have no letter are left out. Documents labelled ``und`` teach
+    nothing, and where nothing at all could be learned, every text with a letter is kept.
+    """
+    model = classifier(documents.where(F.col("lang") != UNKNOWN), text_column=text_column)
+    if not model.value.languages:
+        return documents.where(F.col(text_column).rlike(r"\p{L}"))
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from gaugeflow.llm.language import document_languages, languages
+from gaugeflow.llm.language import document_languages, in_known_languages, languages
 from gaugeflow.llm.quality import AdditiveModel, document_quality, quality_scores
 
 
@@ -50,6 +50,13 @@ def test_odd_rows(spark):
         assert len(scores) == len(ODD) and all(0 <= r.score <= 1 for r in scores)
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_are_kept_where_no_language_is_labelled(spark, label):
+    documents = spark.createDataFrame([(i, t, label) for i, (_, t, _) in enumerate(ODD)],
+                                      "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in in_known_languages(documents).collect()) == [0, 4, 5, 6, 7]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
