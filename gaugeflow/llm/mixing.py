@@ -58,20 +58,23 @@ def block_seats(targets: DataFrame, block: int) -> DataFrame:
 
     At a level x, every quotient above 1 / (2 x) has been served once a source has
     round(votes * x) seats. A level slightly too low to serve all seats settles all but at most
-    one per source, and the last ones go to the highest quotients that are left.
+    as many as there are sources, and these go to the highest quotients that are left.
     """
     every = Window.partitionBy()
     votes = F.col("target") / block
     counted = targets.withColumns({
         "votes": votes, "n_seats": F.round(F.sum(votes).over(every)),
-        "n_sources": F.count("*").over(every)})
+        "all_votes": F.sum(votes).over(every), "n_sources": F.count("*").over(every)})
     level = ((F.col("n_seats") - F.col("n_sources") / 2) / F.sum("votes").over(every))
     settled = counted.withColumn(
         "settled", F.greatest(F.lit(0), F.floor(F.col("votes") * level + 0.5)))
     left = settled.withColumn("left", F.col("n_seats") - F.sum("settled").over(every))
-    # Votes stay within half a seat of the level per source, so that a source gains few more.
+    # The final level is at most n_sources / (sum of votes) higher, so that a source gains no more
+    # than its share of n_sources seats, rounded up, and all candidates are a few per source.
+    most = F.ceil(F.col("votes") / F.col("all_votes") * F.col("n_sources"))
     more = left.where("votes > 0").select(
-        "source", "left", F.explode(F.sequence(F.lit(0), F.lit(3))).alias("k"), "settled", "votes")
+        "source", "left", F.explode(F.sequence(F.lit(0).cast("long"), most)).alias("k"), "settled",
+        "votes")
     quotient = F.col("votes") / (2 * (F.col("settled") + F.col("k")) + 1)
     ranked = more.withColumn("nth", F.row_number().over(
         Window.orderBy(quotient.desc(), F.col("source").asc_nulls_last(), "k")))

@@ -1,9 +1,10 @@
 """Shards and mixes against their rules, worked out row by row."""
 
+import heapq
 import random
 import zlib
 
-from gaugeflow.llm.mixing import mixed_documents
+from gaugeflow.llm.mixing import block_seats, mixed_documents
 from gaugeflow.llm.sharding import balanced_shards
 
 
@@ -59,3 +60,16 @@ def test_mix_meets_its_targets(spark):
         assert abs(r.target - want[r.source]) < 1e-6 and r.source_size == sizes[r.source]
     assert len(got) == len(rows) and all(abs(taken[s] - want[s]) <= 24 for s in want)
     assert mixed_documents(table.limit(0), [3, 1, 2], 1.5).count() == 0
+
+
+def test_seats_go_to_the_highest_quotients(spark):
+    rng = random.Random(3)
+    votes = [2000.0] + [rng.uniform(0.1, 40) for _ in range(200)]
+    rows = [(f"s{i:03d}", 1, v * 8) for i, v in enumerate(votes)]
+    table = spark.createDataFrame(rows, "source string, source_size long, target double")
+    want, heap = [0] * len(votes), [(-v, i) for i, v in enumerate(votes)]
+    for _ in range(round(sum(votes))):
+        _, i = heap[0]
+        want[i] += 1
+        heapq.heapreplace(heap, (-votes[i] / (2 * want[i] + 1), i))
+    assert [r.seats for r in block_seats(table, 8).orderBy("source").collect()] == want
