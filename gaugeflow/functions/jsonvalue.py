@@ -9,19 +9,20 @@ elements only when the text is one complete value, white space aside. (Text that
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARKER = "\u0000end-of-payload"
 _MARKER_JSON = '"\\u0000end-of-payload"'
 
 
-def parse_single_json(text: Column) -> Column:
+def parse_single_json(rows: DataFrame, text: Column) -> Column:
     """A VARIANT array ``[value, marker]``; NULL unless ``text`` is exactly one JSON value.
 
-    An object may repeat a key, and the last value counts; Spark reads that only on request.
+    An object may repeat a key, and the last value counts. Spark reads that only on request, by a
+    setting of the session that ``rows`` belong to: a batch of a stream has a session of its own.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _MARKER_JSON + "]")))
     complete = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_MARKER))
                 & F.try_variant_get(wrapped, "$[2]", "variant").isNull())

@@ -67,7 +67,7 @@ def open_envelope(decoded: DataFrame) -> DataFrame:
     One projection parses the text, the next takes each field once, the next its JSON type and
     text, and the later ones only compare those.
     """
-    parsed = decoded.withColumn("_parsed", parse_single_json(F.col("text")))
+    parsed = decoded.withColumn("_parsed", parse_single_json(decoded, F.col("text")))
     found = parsed.withColumns({f"_{n}": field(F.col("_parsed"), path) for n, path in _PATHS.items()})
     typed = found.withColumns({f"_{n}": F.struct(
         json_type(F.col(f"_{n}")).alias("kind"), as_string(F.col(f"_{n}")).alias("text"))

@@ -137,7 +137,7 @@ def envelope_formats(raw: DataFrame) -> DataFrame:
     """Records per envelope layout (undecodable, invalid_json, not_object, flat, nested, mixed,
     bare), with how many carry a string message."""
     recs = distinct_records(raw).withColumn("_text", decoded_text(F.col("value")))
-    p = parse_single_json(F.col("_text"))
+    p = parse_single_json(recs, F.col("_text"))
     recs = recs.withColumn("_p", p)
     pc = F.col("_p")
     flat = field(pc, ".hostname").isNotNull() | field(pc, ".log_path").isNotNull()

@@ -41,7 +41,8 @@ def metric_outcomes(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per record with its decoded fields and ``reason`` (NULL when usable)."""
     recs = distinct_records(records) if dedupe else records
     text = decoded_text(F.col("value"))
-    with_text = recs.withColumn("_text", text).withColumn("_p", parse_single_json(F.col("_text")))
+    with_text = recs.withColumn("_text", text).withColumn(
+        "_p", parse_single_json(recs, F.col("_text")))
     p = F.col("_p")
     name = field(p, ".name")
     labels = field(p, ".labels")

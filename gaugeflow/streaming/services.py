@@ -20,25 +20,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gaugeflow.functions.exposition import exposition_line
 from gaugeflow.operators import gauges
 from gaugeflow.operators.documents import metric_document
 from gaugeflow.operators.farms import FarmRule
 from gaugeflow.plans.logs import record_outcomes, rejects_of, samples_of
-from gaugeflow.schemas import (GAUGE_COLUMNS, METRIC_RECORD_SCHEMA, RAW_RECORD_SCHEMA, RECORD_KEY,
+from gaugeflow.schemas import (GAUGE_COLUMNS, GAUGE_SCHEMA, METRIC_RECORD_SCHEMA, RAW_RECORD_SCHEMA,
                                SAMPLE_COLUMNS, SERIES)
 from gaugeflow.sources.metrics import DECODED_COLUMNS, metric_outcomes
+from gaugeflow.streaming import offsets
 
 # A batch takes at most so many new files of a captured table.
 FILES_PER_BATCH = 100
 
-# Landed record keys are stored by ranges of so many offsets of a topic partition.
-OFFSET_RANGE = 1_000_000
-
-# Published snapshot versions that stay readable while newer ones are written.
+# Versions of a snapshot or of saved progress that stay readable while newer ones are written.
 KEPT_VERSIONS = 3
 
+# The table of latest gauges is written whole once in so many batches.
+MERGED_BATCHES = 100
+
 # What the exporter remembers of each series: the gauge and its place in the order of samples.
 STATE_COLUMNS = [*GAUGE_COLUMNS, "kafka_ts", "kpartition", "koffset"]
 
@@ -107,28 +109,29 @@ def skip_existing(stream: DataFrame, checkpoint: str) -> None:
          .awaitTermination())
 
 
-def new_records(batch: DataFrame, keys_dir: str, batch_id: int) -> DataFrame:
+def new_records(batch: DataFrame, landed_dir: str, batch_id: int, made: list[tuple[str, ...]]) -> DataFrame:
     """The records of a batch that no earlier batch has landed, each once.
 
-    Keys of landed records are kept by topic partition and range of offsets, and only the ranges
-    that the batch touches are read. A copy is recognised however late it comes, and a record is
-    never taken for a copy because it is late. A replayed batch ignores its own keys.
+    Batch N reads the ranges of offsets that landed before it, and writes those after it as version
+    N, so a replayed batch does not take its own records for copies.
     """
     spark = batch.sparkSession
-    spread = F.floor(F.col("koffset") / OFFSET_RANGE)
-    fresh = batch.dropDuplicates(RECORD_KEY)
-    touched = batch.select("kpartition", spread.alias("r")).distinct().collect()
-    folders = [os.path.join(keys_dir, f"p={t.kpartition}", f"r={t.r}") for t in touched]
-    folders = [f for f in folders if exists(spark, f)]
-    if folders:
-        landed = (spark.read.schema("kpartition int, koffset long, p int, r long, b long")
-                  .option("basePath", keys_dir).parquet(*folders).where(F.col("b") < batch_id))
-        fresh = fresh.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-    (fresh.select(*RECORD_KEY, F.col("kpartition").alias("p"), spread.alias("r"),
-                  F.lit(batch_id).alias("b"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("p", "r", "b").parquet(keys_dir))
-    return fresh
+    previous = _latest_version(spark, landed_dir, before=batch_id)
+    landed = (spark.createDataFrame([], offsets.RANGES) if previous is None
+              else spark.read.schema(offsets.RANGES).parquet(previous))
+    version = os.path.join(landed_dir, f"version={batch_id}")
+    offsets.with_landed(landed, batch).coalesce(1).write.mode("overwrite").parquet(version)
+    _keep_newest(spark, made, version)
+    return offsets.not_landed(landed, batch)
+
+
+def _keep_newest(spark: SparkSession, made: list[tuple[str, ...]], *folders: str) -> None:
+    """Note the folders of a new version, and remove those of old ones that this run has made."""
+    made.append(folders)
+    while len(made) > KEPT_VERSIONS:
+        for folder in made.pop(0):
+            path, files = _hadoop_path(spark, folder)
+            files.delete(path, True)
 
 
 def _replace_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -138,12 +141,12 @@ def _replace_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 def _start_landing(records: DataFrame, checkpoint: str, write, trigger: dict | None,
                    interval: str = "10 seconds") -> StreamingQuery:
     """Call ``write(new records, batch id)`` for each batch; each record is passed on once."""
-    keys_dir = os.path.join(checkpoint, "landed-keys")
+    landed_dir, made = os.path.join(checkpoint, "landed-offsets"), []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write(new_records(batch, keys_dir, batch_id), batch_id)
+            write(new_records(batch, landed_dir, batch_id, made), batch_id)
         finally:
             batch.unpersist()
 
@@ -221,24 +224,51 @@ def start_latest_gauges(records: DataFrame, out_dir: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Latest value of each series kept in streaming state; a batch writes the series it changed.
 
-    Copies of a record leave the latest value as it is, so they need no removal. See
-    :func:`read_latest_gauges` for the table.
+    Every MERGED_BATCHES-th batch writes all series, so that readers need the batches from the last
+    such one on, and those before the last but one are removed. Copies of a record leave the latest
+    value as it is, so they need no removal. See :func:`read_latest_gauges` for the table.
     """
     decoded = metric_outcomes(records, dedupe=False).where(F.col("reason").isNull())
+    made: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _replace_batch(batch.select(*GAUGE_COLUMNS), out_dir, batch_id)
+        spark, rows = batch.sparkSession, batch.select(*GAUGE_COLUMNS)
+        merges = batch_id > 0 and batch_id % MERGED_BATCHES == 0
+        if merges:
+            earlier = _gauge_batches(spark, out_dir, batch_id - 1)
+            rows = _newest_gauges(earlier.unionByName(rows.withColumn("batch", F.lit(batch_id))))
+        _replace_batch(rows, out_dir, batch_id)
+        made.append(os.path.join(out_dir, f"batch={batch_id}"))
+        while merges and len(made) > MERGED_BATCHES + 1:
+            path, files = _hadoop_path(spark, made.pop(0))
+            files.delete(path, True)
 
     return (gauges.latest_gauges(decoded).writeStream.outputMode("update")
             .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
+def _gauge_batches(spark: SparkSession, out_dir: str, last: int) -> DataFrame:
+    """The changes up to batch ``last``, from the newest batch on that holds all series."""
+    first = last - last % MERGED_BATCHES
+    folders = [os.path.join(out_dir, f"batch={n}") for n in _versions(spark, out_dir, "batch")
+               if first <= n <= last]
+    if not folders:
+        return spark.createDataFrame([], GAUGE_SCHEMA).withColumn("batch", F.lit(0))
+    schema = StructType([*GAUGE_SCHEMA.fields, StructField("batch", IntegerType())])
+    return spark.read.schema(schema).option("basePath", out_dir).parquet(*folders)
+
+
+def _newest_gauges(changes: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("value", "event_time", "updated_at"), F.col("batch"))
+    return changes.groupBy(*SERIES).agg(newest.alias("w")).select(*SERIES, "w.*").select(
+        *GAUGE_COLUMNS)
+
+
 def read_latest_gauges(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each series as the last batch that changed it left it."""
-    newest = F.max_by(F.struct("value", "event_time", "updated_at"), F.col("batch"))
-    return (spark.read.parquet(out_dir).groupBy(*SERIES).agg(newest.alias("w"))
-            .select(*SERIES, "w.*").select(*GAUGE_COLUMNS))
+    batches = _versions(spark, out_dir, "batch")
+    return _newest_gauges(_gauge_batches(spark, out_dir, batches[-1] if batches else 0))
 
 
 def start_gauge_snapshot(records: DataFrame, snapshot_dir: str, exposition_dir: str,
@@ -251,7 +281,7 @@ def start_gauge_snapshot(records: DataFrame, snapshot_dir: str, exposition_dir:
     version from the same input. Copies of a record change nothing. A version is complete once it
     has its success marker, and the last KEPT_VERSIONS stay readable.
     """
-    made: list[str] = []
+    made: list[tuple[str, ...]] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -272,28 +302,25 @@ def start_gauge_snapshot(records: DataFrame, snapshot_dir: str, exposition_dir:
         exposition = os.path.join(exposition_dir, version)
         (spark.read.parquet(snapshot).select(exposition_line().alias("line"))
          .write.mode("overwrite").text(exposition))
-        made.extend([snapshot, exposition])
-        while len(made) > 2 * KEPT_VERSIONS:  # Only versions that this run wrote are removed.
-            path, files = _hadoop_path(spark, made.pop(0))
-            files.delete(path, True)
+        _keep_newest(spark, made, snapshot, exposition)
 
     return (records.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Complete version numbers under a snapshot folder, on any Hadoop file system."""
+def _versions(spark: SparkSession, folder: str, name: str = "version") -> list[int]:
+    """The numbers of the complete folders ``<name>=<number>``, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
     path, fs = _hadoop_path(spark, folder)
     if not fs.exists(path):
         return []
     out = []
     for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
+        found, _, number = status.getPath().getName().partition("=")
+        if found == name and fs.exists(
                 jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
+            out.append(int(number))
     return sorted(out)
 
 
