@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.exposition import exposition_line
-from gaugeflow.operators import dedupe, documents, gauges, history
+from gaugeflow.operators import dedupe, documents, gauges, health, history
 from gaugeflow.operators.envelope import (
     classify_message as _classify, extract_component as _component, open_envelope,
     route_by_class as _route,
 )
-from gaugeflow.operators.farms import farm_of, farm_rules_audit as _audit, load_rules
+from gaugeflow.operators.farms import farm_of, farm_rules_audit as _audit
 from gaugeflow.plans import exchange, logs, reports
 from gaugeflow.sources import metrics, tables
 from gaugeflow.sources.records import decode_payload as _decode, distinct_records
+from gaugeflow.sources.rules import read_rules
 from gaugeflow.streaming.services import scratch_root
 
 # The week that the minute-by-minute scrape replay covers, both ends included.
@@ -33,20 +34,16 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_raw_records(spark, tables_dir)
 
 
-def _rules(spark: SparkSession, tables_dir: str):
-    return load_rules(tables.read_farm_rules(spark, tables_dir))
-
-
 def _decoded_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.decode_metric_json(tables.read_metric_records(spark, tables_dir))
 
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.record_outcomes(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    return logs.record_outcomes(_raw(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.logs_to_metrics(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    return logs.logs_to_metrics(_raw(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +109,7 @@ def route_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log rows of every decodable record: message, host, path, component, farm, class, reason."""
-    rows = logs.normalize_messages(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    rows = logs.normalize_messages(_raw(spark, tables_dir), read_rules(spark, tables_dir))
     return _stored(rows.select(*logs.LOG_COLUMNS), "normalize_messages")
 
 
@@ -135,7 +132,7 @@ def resent_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_farm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Farm of every distinct host of the usable records."""
-    rules = _rules(spark, tables_dir)
+    rules = read_rules(spark, tables_dir)
     hosts = _usable(_envelopes(spark, tables_dir)).select("host").distinct()
     return hosts.select("host", farm_of(F.col("host"), rules).alias("farm"))
 
@@ -148,7 +145,7 @@ def farm_rules_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refarm_metric_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Farm label of each stored metric record recomputed under the current rules."""
-    rules = _rules(spark, tables_dir)
+    rules = read_rules(spark, tables_dir)
     decoded = _decoded_metrics(spark, tables_dir)
     new_farm = farm_of(F.col("host"), rules)
     return decoded.select(
@@ -166,12 +163,12 @@ def logs_to_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable records without samples, each with one reason."""
-    rejects = logs.reject_bad_messages(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    rejects = logs.reject_bad_messages(_raw(spark, tables_dir), read_rules(spark, tables_dir))
     return _stored(rejects, "reject_bad_messages")
 
 
 def _class_samples(spark: SparkSession, tables_dir: str, name: str, labels: list[str]) -> DataFrame:
-    samples = logs.class_samples(_raw(spark, tables_dir), _rules(spark, tables_dir), name)
+    samples = logs.class_samples(_raw(spark, tables_dir), read_rules(spark, tables_dir), name)
     return samples.select("kpartition", "koffset", "ordinal", "time", "host", "component", "farm",
                           *labels, "value")
 
@@ -250,22 +247,22 @@ def flat_metric_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and samples per class and outcome."""
-    return reports.message_outcomes(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    return reports.message_outcomes(_raw(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records per farm, component and reason with arrival range."""
-    return reports.reject_summary(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    return reports.reject_summary(_raw(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def class_volume_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest volume per host and class."""
-    return reports.class_volume_by_host(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    return reports.class_volume_by_host(_raw(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def host_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every host with farm, components, records and arrival range."""
-    return reports.host_inventory(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    return reports.host_inventory(_raw(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def metric_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,27 +277,53 @@ def late_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def timestamp_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, sample-bearing records whose time text does not parse."""
-    return reports.timestamp_quality(_raw(spark, tables_dir), _rules(spark, tables_dir))
+    return reports.timestamp_quality(_raw(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def silent_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hosts without a record in the day before the newest record."""
     raw = _raw(spark, tables_dir)
     newest = raw.select(F.max("kafka_ts")).scalar()
-    return reports.silent_hosts(open_envelope(_decode(raw)), _rules(spark, tables_dir), newest)
+    return reports.silent_hosts(open_envelope(_decode(raw)), read_rules(spark, tables_dir), newest)
+
+
+def reject_line_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shapes of the log lines that gave no sample, with how often and where they came up."""
+    return reports.reject_line_shapes(_raw(spark, tables_dir), read_rules(spark, tables_dir))
+
+
+def _samples_of_class(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return logs.class_samples(_raw(spark, tables_dir), read_rules(spark, tables_dir), name)
 
 
 def port_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly traffic, drops and errors of every switch port."""
-    samples = logs.class_samples(_raw(spark, tables_dir), _rules(spark, tables_dir),
-                                 "ofctl_dump_ports")
-    return history.port_traffic(samples)
+    return history.port_traffic(_samples_of_class(spark, tables_dir, "ofctl_dump_ports"))
+
+
+def engine_recomputes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each engine node's work is full recomputation."""
+    return health.engine_recomputes(_samples_of_class(spark, tables_dir, "inc_engine"))
+
+
+def cluster_replica_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each database replica is behind its cluster."""
+    return health.cluster_replica_lag(_samples_of_class(spark, tables_dir, "cluster"))
+
+
+def mac_table_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full each switch daemon's MAC table will be a day after its last sample."""
+    return health.mac_table_forecast(_samples_of_class(spark, tables_dir, "fdb_stats"))
+
+
+def active_northd_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each farm had no, one or several active northbound daemons."""
+    return health.active_northd_count(_samples_of_class(spark, tables_dir, "northd_status"))
 
 
 def stopwatch_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of each operation's maximum duration."""
-    samples = logs.class_samples(_raw(spark, tables_dir), _rules(spark, tables_dir), "stopwatch")
-    return reports.stopwatch_quantiles_approx(samples)
+    return reports.stopwatch_quantiles_approx(_samples_of_class(spark, tables_dir, "stopwatch"))
 
 
 # --- Metric topic and gauges -------------------------------------------------------------------
@@ -371,6 +394,13 @@ def northd_status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.northd_status_periods(_decoded_metrics(spark, tables_dir))
 
 
+def farm_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restarts and role changes that follow each other within a quarter of an hour, per farm."""
+    decoded = _decoded_metrics(spark, tables_dir)
+    return health.farm_incidents(history.counter_resets(decoded),
+                                 history.northd_status_periods(decoded), read_rules(spark, tables_dir))
+
+
 def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metric topic as a table of one row per series and hour."""
     return _stored(history.hourly_rollup(_decoded_metrics(spark, tables_dir)), "hourly_rollup")
@@ -438,7 +468,7 @@ def metrics_idempotent_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     """Samples of two overlapping raw-record loads merged by key into one metrics table."""
     from gaugeflow.plans.upsert import load_into, read_metrics
     raw = _raw(spark, tables_dir)
-    rules = _rules(spark, tables_dir)
+    rules = read_rules(spark, tables_dir)
     table_dir = os.path.join(scratch_root(spark, "metrics_idempotent_upsert"), "metrics")
     first = raw.where(F.col("kafka_ts") < F.lit(FIRST_LOAD_BEFORE).cast("timestamp"))
     second = raw.where(F.col("kafka_ts") >= F.lit(SECOND_LOAD_FROM).cast("timestamp"))

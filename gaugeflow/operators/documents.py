@@ -38,12 +38,19 @@ def build_metric_records(samples: DataFrame) -> DataFrame:
 
 
 def metric_document(name: Column = None) -> Column:
-    """One sample as a JSON metric document; NULL label values are written as JSON null."""
+    """One sample as a JSON metric document; NULL label values are written as JSON null.
+
+    JSON has no infinity, so it is written as a number beyond the range of doubles, which readers
+    take for infinity. It has nothing for NaN either: such a value is written as the text "NaN", and
+    readers of the metric topic reject the document.
+    """
     doc = F.struct(
         F.col("name").alias("name"), F.lit(GAUGE_TYPE).alias("type"), F.col("time").alias("time"),
         labels_map(name).alias("labels"),
         F.struct(F.col("value").alias("doubleValue")).alias("values"))
-    return F.to_json(doc, {"ignoreNullFields": "false"})
+    # Within a text the quotes would be escaped, so this meets only the value itself.
+    return F.regexp_replace(F.to_json(doc, {"ignoreNullFields": "false"}),
+                            '"doubleValue":"(-?)Infinity"', '"doubleValue":$11e999')
 
 
 def encode_metric_json(samples: DataFrame) -> DataFrame:

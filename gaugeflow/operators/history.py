@@ -18,13 +18,13 @@ HOUR, DAY = 3600, 86_400
 ARRIVAL = ["kafka_ts", "kpartition", "koffset"]
 
 
-def _whole(seconds: int) -> Column:
+def whole(seconds: int) -> Column:
     """How many spans of so many seconds lie between 1970 in UTC and the sample."""
     return F.floor(F.unix_seconds("event_time") / seconds)
 
 
 def _hour() -> Column:
-    return F.timestamp_seconds(_whole(HOUR) * HOUR)
+    return F.timestamp_seconds(whole(HOUR) * HOUR)
 
 
 def one_per_time(samples: DataFrame, keys: list[str], values: list[str],
@@ -41,7 +41,7 @@ def with_previous(samples: DataFrame, keys: list[str], values: list[str]) -> Dat
     Times must be unique within a key.
     """
     kept = F.struct("event_time", *values)
-    rows = samples.withColumn("_day", _whole(DAY)).withColumn("_carried", F.lit(False))
+    rows = samples.withColumn("_day", whole(DAY)).withColumn("_carried", F.lit(False))
     last = rows.groupBy(*keys, "_day").agg(F.max_by(kept, F.col("event_time")).alias("_last"))
     next_day = F.lead("_day").over(Window.partitionBy(*keys).orderBy("_day"))
     carried = (last.withColumn("_next", next_day).where(F.col("_next").isNotNull())
@@ -81,7 +81,7 @@ def northd_status_periods(decoded: DataFrame) -> DataFrame:
     rows = with_previous(rows.select(*keys, "event_time", status.alias("status")), keys, ["status"])
     starts = (~F.col("previous.status").eqNullSafe(F.col("status"))).cast("int")
     in_day = Window.partitionBy(*keys, "day").orderBy("event_time")
-    runs = (rows.select(*keys, "event_time", "status", _whole(DAY).alias("day"), starts.alias("starts"))
+    runs = (rows.select(*keys, "event_time", "status", whole(DAY).alias("day"), starts.alias("starts"))
             .withColumn("run", F.sum("starts").over(in_day))
             .groupBy(*keys, "day", "run")
             .agg(F.min("event_time").alias("started"), F.max("status").alias("status"),
@@ -104,19 +104,28 @@ def hourly_rollup(decoded: DataFrame) -> DataFrame:
                  F.max_by(value, F.col("event_time")).alias("last_value")))
 
 
+def increases(samples: DataFrame, keys: list[str]) -> DataFrame:
+    """By how much each counter has grown since the sample before: keys, event_time, farm, increase.
+
+    A counter that falls has restarted, and its new value is the increase.
+    """
+    value, before = F.col("value"), F.col("previous.value")
+    rows = one_per_time(samples, keys, ["value", "farm"], [*ARRIVAL, "ordinal"])
+    rows = with_previous(rows, keys, ["value"]).where(F.col("previous").isNotNull())
+    return rows.select(*keys, "event_time", "farm",
+                       F.when(value < before, value).otherwise(value - before).alias("increase"))
+
+
 def port_traffic(samples: DataFrame) -> DataFrame:
     """Hourly increase of every switch port's counters.
 
-    A counter that falls has restarted, and its new value is the increase. An increase counts for
-    the hour of its sample, however old the sample before is. Unknown counters (-1) are left out.
+    An increase counts for the hour of its sample, however old the sample before is. Unknown
+    counters (-1) are left out.
     """
-    keys = ["host", "component", "port", "metric"]
-    value, before = F.col("value"), F.col("previous.value")
+    value = F.col("value")
     known = samples.where((F.col("name") == "ofctl_dump_ports") & (value >= 0)
                           & (value < float("inf")))
-    rows = one_per_time(known, keys, ["value", "farm"], [*ARRIVAL, "ordinal"])
-    rows = with_previous(rows, keys, ["value"]).where(F.col("previous").isNotNull())
-    grown = rows.withColumn("increase", F.when(value < before, value).otherwise(value - before))
+    grown = increases(known, ["host", "component", "port", "metric"])
     return grown.groupBy("host", "component", "port", _hour().alias("hour")).agg(
         F.max("farm").alias("farm"),
         *[F.sum(F.when(F.col("metric") == m, F.col("increase"))).alias(m)

@@ -27,7 +27,7 @@ def write_history(history: DataFrame, folder: str) -> None:
     """Write the lines of :func:`metric_history` as text files, each complete in itself.
 
     In a file the lines of a name follow one TYPE line, a series' lines stand together in order of
-    time, and the last line is ``# EOF``.
+    time, and the last line is ``# EOF``. An empty history gives a file with that line alone.
     """
 
     def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,8 +44,11 @@ def write_history(history: DataFrame, folder: str) -> None:
             yield pa.RecordBatch.from_arrays([pa.array(["# EOF"])], ["value"])
 
     order = [*SERIES, "event_time"]
-    (history.repartitionByRange(*order).sortWithinPartitions(*order).select("name", "line")
-     .mapInArrow(framed, "value string").write.option("lineSep", "\n").text(folder))
+    text = (history.repartitionByRange(*order).sortWithinPartitions(*order).select("name", "line")
+            .mapInArrow(framed, "value string"))
+    if history.isEmpty():
+        text = history.sparkSession.createDataFrame([("# EOF",)], "value string").coalesce(1)
+    text.write.option("lineSep", "\n").text(folder)
 
 
 def matched_samples(expected: DataFrame, delivered: DataFrame) -> DataFrame:

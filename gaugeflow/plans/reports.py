@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import line_time_to_timestamp, seconds_between
+from gaugeflow.operators.envelope import BAD_ENVELOPE, INVALID_JSON
 from gaugeflow.operators.farms import FarmRule, farm_of
-from gaugeflow.plans.logs import opaque, record_outcomes, rejects_of, samples_of
-from gaugeflow.schemas import SERIES
+from gaugeflow.plans.logs import normalize_messages, opaque, record_outcomes
+from gaugeflow.schemas import RECORD_KEY, SERIES
 from gaugeflow.functions.jsonvalue import field, is_string, parse_single_json, starts_object
 from gaugeflow.sources.records import decoded_text, distinct_records
 
@@ -22,15 +23,20 @@ DEFAULT_LAG_SECONDS = 600
 DEFAULT_SILENCE_SECONDS = 86_400
 
 
-def _sample_counts(outcomes: DataFrame) -> DataFrame:
-    """Per record: the number of samples (0 when rejected) and whether it is ok."""
-    return outcomes.select(
-        "*", F.coalesce(F.size("samples"), F.lit(0)).cast("long").alias("_n"))
+def _record_results(raw: DataFrame, rules: list[FarmRule], columns: list[str]) -> DataFrame:
+    """The given outcome columns of each record, and its number of samples (0 when rejected).
+
+    Copies of a record are alike, so they are read as well and dropped here, where only the few
+    columns of the report have to be shuffled instead of whole payloads.
+    """
+    outcomes = record_outcomes(raw, rules, dedupe=False)
+    return outcomes.select(*RECORD_KEY, *columns, F.coalesce(F.size("samples"), F.lit(0))
+                           .cast("long").alias("_n")).dropDuplicates(RECORD_KEY)
 
 
 def message_outcomes(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
     """Records and samples per (class, outcome): ok, or the reject reason."""
-    out = _sample_counts(record_outcomes(raw, rules))
+    out = _record_results(raw, rules, ["message_class", "reject_reason"])
     outcome = F.coalesce(F.col("reject_reason"), F.lit(OK))
     return (out.groupBy("message_class", outcome.alias("outcome"))
             .agg(F.count(F.lit(1)).alias("records"), F.sum("_n").alias("samples")))
@@ -38,15 +44,15 @@ def message_outcomes(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
 
 def reject_summary(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
     """Rejected records per (farm, component, reason) with first and last arrival."""
-    rejects = rejects_of(record_outcomes(raw, rules), extra=["farm", "component", "kafka_ts"])
-    return (rejects.groupBy("farm", "component", "reject_reason")
+    rejects = _record_results(raw, rules, ["farm", "component", "reject_reason", "kafka_ts"])
+    return (rejects.where("reject_reason is not null").groupBy("farm", "component", "reject_reason")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.min("kafka_ts").alias("first_kafka_ts"), F.max("kafka_ts").alias("last_kafka_ts")))
 
 
 def class_volume_by_host(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
     """Per (host, class): records, records with samples, samples and arrival range."""
-    out = _sample_counts(record_outcomes(raw, rules))
+    out = _record_results(raw, rules, ["host", "message_class", "envelope_ok", "kafka_ts"])
     parsed = out.where(F.col("envelope_ok"))
     return (parsed.groupBy("host", "message_class")
             .agg(F.count(F.lit(1)).alias("records"),
@@ -57,9 +63,11 @@ def class_volume_by_host(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
 
 def host_inventory(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
     """Every host seen: its farm, sorted distinct components, records and arrival range."""
-    out = record_outcomes(raw, rules)
-    parsed = out.where(F.col("envelope_ok"))
-    return (parsed.groupBy("host")
+    logs = normalize_messages(raw, rules, dedupe=False)
+    usable = ~F.coalesce(F.col("reject_reason").isin(INVALID_JSON, BAD_ENVELOPE), F.lit(False))
+    rows = opaque(logs.select(*RECORD_KEY, "kafka_ts", "host", "component", "farm",
+                              usable.alias("usable")))
+    return (rows.where("usable").dropDuplicates(RECORD_KEY).groupBy("host")
             .agg(F.first("farm", ignorenulls=True).alias("farm"),
                  F.array_sort(F.collect_set("component")).alias("components"),
                  F.count(F.lit(1)).alias("records"),
@@ -95,7 +103,7 @@ def late_samples(samples: DataFrame, lag_seconds: float = DEFAULT_LAG_SECONDS) -
 
 def timestamp_quality(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
     """Per host, sample-bearing records and those whose time text does not parse."""
-    out = _sample_counts(record_outcomes(raw, rules))
+    out = _record_results(raw, rules, ["host", "time"])
     ok = out.where(F.col("_n") > 0)
     bad = line_time_to_timestamp(F.col("time")).isNull()
     return (ok.groupBy("host")
@@ -133,6 +141,25 @@ def stopwatch_quantiles_approx(stopwatch_samples: DataFrame, accuracy: int = 10_
             .select("metric", "samples", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
 
 
+def reject_line_shapes(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
+    """Lines that gave no sample, grouped by shape: words with digits as #, white space as a space.
+
+    example is the first line of the shape to arrive. Broken envelopes have no line and no row.
+    """
+    rows = _record_results(raw, rules, ["reject_reason", "message", "host", "kafka_ts", "envelope_ok"])
+    rows = rows.where("reject_reason is not null and envelope_ok")
+    shape = F.regexp_replace("message", "[A-Za-z]*[0-9][A-Za-z0-9]*", "#")
+    shape = F.regexp_replace(shape, r"[ \t\n\x0B\f\r]+", " ")
+    arrival, keys = F.struct("kafka_ts", *RECORD_KEY), ["reject_reason", "shape"]
+    hosts = rows.withColumn("shape", shape).groupBy(*keys, "host").agg(
+        F.count("*").alias("records"), F.min("kafka_ts").alias("first"), F.max("kafka_ts").alias("last"),
+        F.min(F.struct(arrival.alias("arrival"), "message")).alias("example"))
+    return hosts.groupBy(*keys).agg(
+        F.sum("records").alias("records"), F.count("host").alias("hosts"),
+        F.min("first").alias("first_kafka_ts"), F.max("last").alias("last_kafka_ts"),
+        F.min("example")["message"].alias("example"))
+
+
 def envelope_formats(raw: DataFrame) -> DataFrame:
     """Records per envelope layout (undecodable, invalid_json, not_object, flat, nested, mixed,
     bare), with how many carry a string message."""

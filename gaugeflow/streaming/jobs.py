@@ -12,9 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.operators.farms import load_rules
 from gaugeflow.schemas import GAUGE_COLUMNS, RAW_RECORD_SCHEMA
-from gaugeflow.sources import tables
+from gaugeflow.sources.files import exists
+from gaugeflow.sources.rules import read_rules
 from gaugeflow.streaming import services
 
 DRAIN = {"availableNow": True}
@@ -26,10 +26,6 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _rules(spark: SparkSession, tables_dir: str):
-    return load_rules(tables.read_farm_rules(spark, tables_dir))
-
-
 def raw_stream_source(spark: SparkSession, tables_dir: str,
                       starting: str = "earliest") -> DataFrame:
     """The raw topic read as a stream and landed unchanged, one row per record.
@@ -44,7 +40,7 @@ def raw_stream_source(spark: SparkSession, tables_dir: str,
     if starting == "latest":
         services.skip_existing(stream, checkpoint)
     _run(services.start_copy(stream, out, checkpoint, DRAIN))
-    if not services.exists(spark, out):
+    if not exists(spark, out):
         return spark.createDataFrame([], RAW_RECORD_SCHEMA)
     return spark.read.parquet(out).drop("batch")
 
@@ -54,7 +50,7 @@ def raw_to_metric_json_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     root = services.scratch_root(spark, "raw_to_metric_json_stream")
     out = os.path.join(root, "metric_topic")
     _run(services.start_raw_to_metric_json(
-        services.raw_stream_source(spark, tables_dir), _rules(spark, tables_dir), out,
+        services.raw_stream_source(spark, tables_dir), read_rules(spark, tables_dir), out,
         os.path.join(root, "checkpoint"), DRAIN))
     return spark.read.parquet(out).drop("batch")
 
@@ -69,7 +65,7 @@ def logs_to_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = services.scratch_root(spark, "logs_to_metrics_stream")
     samples, rejects = os.path.join(root, "samples"), os.path.join(root, "rejects")
     _run(services.start_logs_to_metrics(
-        services.raw_stream_source(spark, tables_dir), _rules(spark, tables_dir), samples,
+        services.raw_stream_source(spark, tables_dir), read_rules(spark, tables_dir), samples,
         rejects, os.path.join(root, "checkpoint"), DRAIN))
     return spark.read.parquet(samples).drop("batch")
 
@@ -79,7 +75,7 @@ def reject_quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = services.scratch_root(spark, "reject_quarantine_stream")
     out = os.path.join(root, "quarantine")
     _run(services.start_reject_quarantine(
-        services.raw_stream_source(spark, tables_dir), _rules(spark, tables_dir), out,
+        services.raw_stream_source(spark, tables_dir), read_rules(spark, tables_dir), out,
         os.path.join(root, "checkpoint"), DRAIN))
     return spark.read.parquet(out).drop("batch")
 

@@ -29,6 +29,7 @@ from gaugeflow.operators.farms import FarmRule
 from gaugeflow.plans.logs import record_outcomes, rejects_of, samples_of
 from gaugeflow.schemas import (GAUGE_COLUMNS, GAUGE_SCHEMA, METRIC_RECORD_SCHEMA, RAW_RECORD_SCHEMA,
                                SAMPLE_COLUMNS, SERIES)
+from gaugeflow.sources.files import exists, hadoop_path
 from gaugeflow.sources.metrics import DECODED_COLUMNS, metric_outcomes
 from gaugeflow.streaming import offsets
 
@@ -87,17 +88,6 @@ def metric_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, "metric_records", METRIC_RECORD_SCHEMA)
 
 
-def _hadoop_path(spark: SparkSession, folder: str):
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def exists(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder exists, on any Hadoop file system."""
-    path, files = _hadoop_path(spark, folder)
-    return files.exists(path)
-
-
 def skip_existing(stream: DataFrame, checkpoint: str) -> None:
     """Let a query without saved progress begin after what its source holds now.
 
@@ -130,7 +120,7 @@ def _keep_newest(spark: SparkSession, made: list[tuple[str, ...]], *folders: str
     made.append(folders)
     while len(made) > KEPT_VERSIONS:
         for folder in made.pop(0):
-            path, files = _hadoop_path(spark, folder)
+            path, files = hadoop_path(spark, folder)
             files.delete(path, True)
 
 
@@ -240,7 +230,7 @@ def start_latest_gauges(records: DataFrame, out_dir: str, checkpoint: str,
         _replace_batch(rows, out_dir, batch_id)
         made.append(os.path.join(out_dir, f"batch={batch_id}"))
         while merges and len(made) > MERGED_BATCHES + 1:
-            path, files = _hadoop_path(spark, made.pop(0))
+            path, files = hadoop_path(spark, made.pop(0))
             files.delete(path, True)
 
     return (gauges.latest_gauges(decoded).writeStream.outputMode("update")
@@ -312,7 +302,7 @@ def start_gauge_snapshot(records: DataFrame, snapshot_dir: str, exposition_dir:
 def _versions(spark: SparkSession, folder: str, name: str = "version") -> list[int]:
     """The numbers of the complete folders ``<name>=<number>``, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
-    path, fs = _hadoop_path(spark, folder)
+    path, fs = hadoop_path(spark, folder)
     if not fs.exists(path):
         return []
     out = []
