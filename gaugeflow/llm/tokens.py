@@ -24,6 +24,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -106,41 +107,75 @@ class WordEncoder:
     """
 
     WORDS, STEMS = 400_000, 1_200_000
+    #: So many new words of letters are encoded as one text.
+    TOGETHER = 500
     PARTED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
     #: Python counts these as white space, and tokenizers do not.
     SEPARATORS = "\x1c\x1d\x1e\x1f"
     SPACE = re.compile(rf"[^\S{SEPARATORS}]+")
 
-    def __init__(self, tokenizer, kind: str) -> None:
-        self.tokenizer, self.kind = tokenizer, kind
+    def __init__(self, tokenizer, kind: str, suffix: str) -> None:
+        self.tokenizer, self.kind = tokenizer, np.dtype(kind)
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        normalizer = tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
+    def _encode(self, stems: list[str]) -> None:
+        """Remember the ids of new stems.
+
+        Letters are encoded many words at a time. If there are as many word ends as words, each
+        word has ended once, and the ends part their ids.
+        """
+        letters = [x for x in stems if x.isalpha()]
+        single = [x for x in stems if not x.isalpha()]
+        groups = [letters[i:i + self.TOGETHER] for i in range(0, len(letters), self.TOGETHER)]
+        found = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups],
+                                                 add_special_tokens=False)
+        for group, encoding in zip(groups, found, strict=True):
+            ids = np.array(encoding.ids, self.kind)
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize).tolist()
+            if len(ends) != len(group):
+                single += group
+                continue
+            data = ids.tobytes()
+            self.stems.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        for stem, encoding in zip(single, self.tokenizer.encode_batch_fast(
+                single, add_special_tokens=False), strict=True):
+            self.stems[stem] = np.array(encoding.ids, self.kind).tobytes()
+
     def _learn(self, words: list[str]) -> None:
-        # A letter whose lower case ends in a mark, as in "\u0130", joins what follows it.
-        parted = [m.groups() if (m := self.PARTED.fullmatch(w)) and m[1].lower()[-1].isalpha()
-                  else (w,) for w in words]
-        parted = [tuple(x.lower() if x.isascii() else x for x in p) for p in parted]
-        new = [x for x in {x for p in parted for x in p} if x not in self.stems]
+        heads, tails = [], []
+        for word in words:
+            if self.lowers and word.isascii():
+                word = word.lower()
+            match = self.PARTED.fullmatch(word)
+            # A letter that is normalised to one with a mark, as "\u0130" is, joins what follows it.
+            parted = match and normalize("NFC", match[1][-1].lower())[-1].isalpha()
+            heads.append(match[1] if parted else word)
+            tails.append(match[2] if parted else "")
+        new = {*heads, *tails}.difference(self.stems)
         if len(self.stems) + len(new) > self.STEMS:
             self.stems.clear()
-            new = list({x for p in parted for x in p})
-        for x, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False),
-                        strict=True):
-            self.stems[x] = np.array(e.ids, self.kind).tobytes()
-        for w, p in zip(words, parted, strict=True):
-            self.words[w] = b"".join([self.stems[x] for x in p])
+            new = {*heads, *tails}
+        self._encode(list(new))
+        stems = self.stems
+        self.words.update(zip(words, [stems[h] + stems[t] if t else stems[h]
+                                      for h, t in zip(heads, tails, strict=True)], strict=True))
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            parted = any(c in text for c in self.SEPARATORS)
-            words = self.SPACE.split(text) if parted else text.split()
-            new = [w for w in set(words) if w not in self.words]
-            if new:
-                if len(self.words) > self.WORDS:
-                    self.words.clear()
-                    new = list(set(words))
-                self._learn(new)
+        parted = [self.SPACE.split(t) if any(c in t for c in self.SEPARATORS) else t.split()
+                  for t in texts]
+        new = set().union(*parted).difference(self.words)
+        if new:
+            if len(self.words) > self.WORDS:
+                self.words.clear()
+                new = set().union(*parted)
+            self._learn(list(new))
+        for words in parted:
             yield b"".join(map(self.words.__getitem__, words))
 
 
@@ -159,10 +194,10 @@ class TextEncoder:
 def _encoder(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
-    marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
+    suffix = json.loads(definition)["model"].get("end_of_word_suffix")
     tokenizer = Tokenizer.from_str(definition)
     kind = "<u2" if max(tokenizer.get_vocab().values(), default=0) < 1 << 16 else "<u4"
-    return (WordEncoder if marks_word_ends else TextEncoder)(tokenizer, kind)
+    return WordEncoder(tokenizer, kind, suffix) if suffix else TextEncoder(tokenizer, kind)
 
 
 def write_shard(folder: str, documents: Iterable[tuple[int | None, bytes]],

@@ -1,12 +1,15 @@
 """Token files: an exact round trip against direct encoding, and the coded sequences."""
 
+import json
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from gaugeflow.llm import tokens
 from gaugeflow.llm.shared import run_folder
 from gaugeflow.llm.tokens import EliasFano, TokenFile, read_tokens, write_tokens
 
@@ -58,3 +61,22 @@ def test_empty_table_has_no_files(spark):
     folder = run_folder(spark, "tokens")
     manifest = write_tokens(spark.createDataFrame([], "doc_id long, text string"), folder, BYTES)
     assert manifest == [] and read_tokens(spark, folder, manifest).count() == 0
+
+
+def _encoded(tokenizer, texts, together=64):
+    encoder = tokens._encoder(tokenizer.to_str())
+    return [np.frombuffer(x, encoder.kind).tolist() for i in range(0, len(texts), together)
+            for x in encoder(texts[i:i + together])]
+
+
+def test_words_give_the_ids_of_whole_texts():
+    pick = random.Random(2)
+    signs = [*"abAZéÉİıſßǅ01_'’.,!-\t\n \x1c\x85中\U0001f600<>/Σσ", "क़", "́", "ͅ"]
+    texts = ["".join(pick.choices(signs, k=pick.randint(0, 30))) for _ in range(5000)]
+    for lowers in (True, False):
+        definition = json.loads(Tokenizer.from_file(VOCABULARY).to_str())
+        if not lowers:
+            definition["normalizer"]["normalizers"].pop()
+        tokenizer = Tokenizer.from_str(json.dumps(definition))
+        want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert _encoded(tokenizer, texts) == want
