@@ -40,6 +40,12 @@ PERCENT = 80
 #: Scanning costs about as much per shingle of a set as making so many subsets.
 SCAN_COST = 5
 
+#: Shingles are dealt to buckets of about this many bytes.
+BUCKET_BYTES = 16 << 20
+
+#: Sets of more than one in so many documents are at most so many, and are broadcast.
+HOT = 100_000
+
 #: Sets are compared within blocks of about this many shingles.
 BLOCK_SHINGLES = 4_000_000
 
@@ -120,14 +126,16 @@ def shingle_table(documents: DataFrame, id_column: str, text_column: str) -> Dat
                                  down))
                 n, total, low, least, up, down = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(n, pa.int64()),
+                    [batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a),
+                     pa.array(n, pa.int64()),
                      pa.array(total, pa.int64()), pa.array(low, pa.binary()),
                      pa.array(least, pa.int64()), pa.array(up, pa.list_(pa.int64())),
                      pa.array(down, pa.list_(pa.int64()))],
-                    ["id", "n_shingles", "set", "low", "least", "up", "down"])
+                    ["id", "text_hash", "n_shingles", "set", "low", "least", "up", "down"])
 
-    return documents.select(documents[id_column].cast("long"), documents[text_column]).mapInArrow(
-        read, "id long, n_shingles long, set long, low binary, least long, up array<long>, "
+    own = documents[text_column]
+    return documents.select(documents[id_column].cast("long"), own, F.xxhash64(own)).mapInArrow(
+        read, "id long, text_hash long, n_shingles long, set long, low binary, least long, up array<long>, "
               "down array<long>")
 
 
@@ -222,7 +230,8 @@ def large_links(documents: DataFrame, sets: DataFrame, shared: DataFrame, id_col
     rare = written(rare.select("set", F.col("s.shingle").alias("shingle")), "rare-shingles")
     least = rare.groupBy("shingle").agg(F.min("set").alias("b"), F.max("set").alias("c")).where("b != c")
     groups = components(rare.join(least, "shingle").select(F.col("set").alias("a"), "b"))
-    members = sets.join(groups, F.col("set") == F.col("node")).select("id", "set", "root", "n_shingles")
+    members = sets.join(groups, F.col("set") == F.col("node")).select(
+        "sample", "set", "root", "n_shingles")
     blocks = members.groupBy("root").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("n_blocks"))
     members = members.join(blocks, "root").drop("n_shingles")
@@ -239,8 +248,10 @@ def large_links(documents: DataFrame, sets: DataFrame, shared: DataFrame, id_col
 
     texts = documents.select(documents[id_column].cast("long").alias("id"),
                              documents[text_column].alias("text"))
-    # Rows that share an id may differ in their texts, so the set's hash is what counts below.
-    read = texts.join(members, "id").select("set", "root", "n_blocks", "text").mapInArrow(
+    # One document stands for each set. It may have no id, and rows that share an id may differ.
+    same = F.col("id").eqNullSafe(F.col("sample.id")) & (
+        F.xxhash64("text") == F.col("sample.text_hash"))
+    read = texts.join(members, same).select("set", "root", "n_blocks", "text").mapInArrow(
         whole, "set long, root long, n_blocks long, shingles binary")
     # Every two blocks of a group meet once.
     own_block = F.pmod(F.xxhash64("set"), F.col("n_blocks"))
@@ -287,18 +298,30 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id",
     table = written(shingle_table(documents, id_column, text_column), "shingles")
     sets = written(table.where("set is not null").groupBy("set").agg(
         F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"),
-        F.max("least").alias("least")), "shingle-sets")
-    n_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        F.max("least").alias("least"), F.count("*").alias("copies"),
+        F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "text_hash")).alias("sample")),
+        "shingle-sets")
+    n_documents, n_bytes = table.agg(F.count("*"), F.sum(F.octet_length("low"))).first()
+    n_buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")),
+                    (n_bytes or 0) // BUCKET_BYTES)
     shared = written(shared_shingles(table, n_buckets), "shared-shingles")
     links = small_links(table).unionAll(large_links(documents, sets, shared, id_column, text_column))
     linked = components(links).withColumnRenamed("node", "set")
     joined = sets.join(linked, "set").select("set", "root", "id")
     first = joined.groupBy("root").agg(F.min("id").alias("first"))
-    named = sets.join(joined.join(first, "root").select("set", "first"), "set", "left").select(
-        "set", F.coalesce("first", "id").alias("component_id"))
-    return table.select("id", "n_shingles", "set").join(named, "set", "left").select(
-        F.col("id").alias(id_column), "n_shingles",
-        F.coalesce("component_id", "id").alias("component_id"))
+    named = sets.join(joined.join(first, "root").select("set", "first"), "set", "left").where(
+        "first is not null or copies > 1").select(
+        "set", F.coalesce("first", "id").alias("component_id"), "copies")
+    named = written(named, "named-sets")
+    is_hot = F.col("copies") * HOT > n_documents
+    hot = F.broadcast(named.where(is_hot).drop("copies"))
+    rows = table.select("id", "n_shingles", "set")
+    full = rows.where("set is not null")
+    out = full.join(hot, "set").unionByName(
+        full.join(hot, "set", "left_anti").join(named.where(~is_hot).drop("copies"), "set", "left")
+    ).unionByName(rows.where("set is null"), allowMissingColumns=True)
+    return out.select(F.col("id").alias(id_column), "n_shingles",
+                      F.coalesce("component_id", "id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

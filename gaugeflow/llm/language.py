@@ -192,19 +192,23 @@ def languages(documents: DataFrame, id_column: str = "doc_id", text_column: str
     return out.withColumnRenamed("id", id_column)
 
 
-def in_known_languages(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents, all columns kept, whose language can be told; the rest are ``und``.
+def in_known_languages(documents: DataFrame, text_column: str = "text",
+                       lang_column: str = "lang") -> DataFrame:
+    """The documents whose language can be told, with the language found as their ``lang``.
 
     Only texts that are null or have no letter are left out. Documents labelled ``und`` teach
-    nothing, and where nothing at all could be learned, every text with a letter is kept.
+    nothing. Where nothing at all could be learned, every text with a letter is kept as it is.
     """
-    model = classifier(documents.where(F.col("lang") != UNKNOWN), text_column=text_column)
+    model = classifier(documents.where(F.col(lang_column) != UNKNOWN), text_column=text_column,
+                       lang_column=lang_column)
     if not model.value.languages:
         return documents.where(F.col(text_column).rlike(r"\p{L}"))
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, _ = model.value.label(batch.column(text_column))
+            place = batch.schema.get_field_index(lang_column)
+            batch = batch.set_column(place, batch.schema.field(place), pa.array(names, pa.string()))
             yield batch.filter(pa.array([n != UNKNOWN for n in names], pa.bool_()))
 
     return documents.mapInArrow(known, documents.schema)

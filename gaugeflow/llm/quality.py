@@ -205,8 +205,12 @@ def quality_scores(documents: DataFrame, labels: DataFrame, id_column: str = "do
                       F.lit(False))
     marks = labels.where(F.col(label_column).isin(0, 1)).select(
         F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("label"))
-    known = rows.where(~held).join(marks, "id").orderBy(
-        F.xxhash64("id"), "id", "label").limit(learn_rows).select("features", "label").toPandas()
+    known = rows.where(~held).join(marks, "id")
+    # Only the share of hashes that holds about twice as many rows is put in order and collected.
+    place, n_known = F.xxhash64("id"), known.count()
+    first = place / 2.0 ** 64 + 0.5 <= (2 * learn_rows + 100) / max(n_known, 1)
+    known = known.where(first).orderBy(place, "id", "label").limit(learn_rows).select(
+        "features", "label").toPandas()
     x = np.array(known["features"].tolist(), np.float32).reshape(len(known), len(FEATURES))
     model = AdditiveModel().fit(x, known["label"].to_numpy(np.float64))
 

@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from gaugeflow.llm import text
 from gaugeflow.llm.shared import send_package, written
 
+#: Phrases are dealt to buckets that stand for about this many bytes of text.
+BUCKET_BYTES = 16 << 20
+
 WINDOW = 50
 TRIGGER = 24
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -137,7 +140,8 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id",
     """
     spark = documents.sparkSession
     send_package(spark)
-    n_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_bytes = documents.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    n_buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
     lowest = np.iinfo(np.int64).min
     texts = documents.select(F.coalesce(documents[id_column].cast("long"), F.lit(lowest)).alias("id"),
                              documents[text_column].alias("text"))

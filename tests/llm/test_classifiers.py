@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeflow.llm.language import document_languages, in_known_languages, languages
 from gaugeflow.llm.quality import AdditiveModel, document_quality, quality_scores
@@ -57,6 +58,18 @@ def test_texts_are_kept_where_no_language_is_labelled(spark, label):
     assert sorted(r.doc_id for r in in_known_languages(documents).collect()) == [0, 4, 5, 6, 7]
 
 
+def test_found_languages_replace_the_labels(spark, larger):
+    documents = spark.read.parquet(f"{larger}/documents.parquet")
+    known = {r.doc_id: r.lang for r in documents.select("doc_id", "lang").collect()}
+    # Half of the labels are hidden, and some are wrong.
+    hidden = documents.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang"))
+                                  .when(F.col("doc_id") % 21 == 0, "fr"))
+    found = in_known_languages(hidden)
+    assert found.columns == documents.columns
+    rows = [(r.lang, known[r.doc_id]) for r in found.collect() if known[r.doc_id]]
+    assert np.mean([a == b for a, b in rows]) > 0.95 and len({a for a, _ in rows}) > 1
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int")

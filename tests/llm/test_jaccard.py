@@ -55,9 +55,10 @@ def documents():
     return rows
 
 
-@pytest.mark.parametrize("block", [jaccard.BLOCK_SHINGLES, 1000])
-def test_same_as_brute_force(spark, block, monkeypatch):
+@pytest.mark.parametrize("block,hot", [(jaccard.BLOCK_SHINGLES, jaccard.HOT), (1000, 1)])
+def test_same_as_brute_force(spark, block, hot, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(jaccard, "HOT", hot)
     rows = documents()
     table = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, set int")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table).collect()}
@@ -72,3 +73,11 @@ def test_empty_table_and_repeated_rows(spark):
     got = near_duplicates(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 3), (3, 3), (3, 3),
                                                                         (4, 4)]
+
+
+def test_long_texts_without_an_id_are_linked(spark):
+    words = [f"w{i}" for i in range(300)]
+    rows = [(5, " ".join(words)), (None, " ".join(words[:-3])), (None, " ".join(words[3:])),
+            (None, " ".join(words[::-1]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.n_shingles, r.component_id or 0) for r in got) == [(293, 5), (293, 5), (296, 0), (296, 5)]
