@@ -19,7 +19,7 @@ from gaugeflow.llm.tokens import tokenized
 
 
 def language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, as they are null or have no letter."""
+    """Note the language of each text; drop those where none can be told, as they have no letter."""
     return in_known_languages(docs)
 
 
