@@ -53,7 +53,7 @@ def test_minutes_are_utc_in_any_time_zone(spark):
 
 def test_last_value_of_a_repeated_key_counts(spark):
     rows = spark.createDataFrame([('{"a": "x", "a": "y"}',)], "t string")
-    assert rows.select(as_string(field(parse_single_json(F.col("t")), ".a"))).first()[0] == "y"
+    assert rows.select(as_string(field(parse_single_json(rows, F.col("t")), ".a"))).first()[0] == "y"
 
 
 def test_carriage_return_ends_no_log_range(spark):
