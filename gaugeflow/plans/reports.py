@@ -16,7 +16,7 @@ from gaugeflow.operators.farms import FarmRule, farm_of
 from gaugeflow.plans.logs import normalize_messages, opaque, record_outcomes
 from gaugeflow.schemas import RECORD_KEY, SERIES
 from gaugeflow.functions.jsonvalue import field, is_string, parse_single_json, starts_object
-from gaugeflow.sources.records import decoded_text, distinct_records
+from gaugeflow.sources.records import decoded_text, distinct_records, fills_cluster
 
 OK = "ok"
 DEFAULT_LAG_SECONDS = 600
@@ -26,12 +26,13 @@ DEFAULT_SILENCE_SECONDS = 86_400
 def _record_results(raw: DataFrame, rules: list[FarmRule], columns: list[str]) -> DataFrame:
     """The given outcome columns of each record, and its number of samples (0 when rejected).
 
-    Copies of a record are alike, so they are read as well and dropped here, where only the few
-    columns of the report have to be shuffled instead of whole payloads.
+    Copies of a record are alike, so in a large input they are read as well and dropped here, where
+    only the few columns of the report have to be shuffled instead of whole payloads.
     """
-    outcomes = record_outcomes(raw, rules, dedupe=False)
-    return outcomes.select(*RECORD_KEY, *columns, F.coalesce(F.size("samples"), F.lit(0))
-                           .cast("long").alias("_n")).dropDuplicates(RECORD_KEY)
+    late = fills_cluster(raw)
+    rows = record_outcomes(raw, rules, dedupe=not late).select(
+        *RECORD_KEY, *columns, F.coalesce(F.size("samples"), F.lit(0)).cast("long").alias("_n"))
+    return rows.dropDuplicates(RECORD_KEY) if late else rows
 
 
 def message_outcomes(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
@@ -63,11 +64,13 @@ def class_volume_by_host(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
 
 def host_inventory(raw: DataFrame, rules: list[FarmRule]) -> DataFrame:
     """Every host seen: its farm, sorted distinct components, records and arrival range."""
-    logs = normalize_messages(raw, rules, dedupe=False)
+    late = fills_cluster(raw)
+    logs = normalize_messages(raw, rules, dedupe=not late)
     usable = ~F.coalesce(F.col("reject_reason").isin(INVALID_JSON, BAD_ENVELOPE), F.lit(False))
     rows = opaque(logs.select(*RECORD_KEY, "kafka_ts", "host", "component", "farm",
                               usable.alias("usable")))
-    return (rows.where("usable").dropDuplicates(RECORD_KEY).groupBy("host")
+    rows = rows.where("usable")
+    return ((rows.dropDuplicates(RECORD_KEY) if late else rows).groupBy("host")
             .agg(F.first("farm", ignorenulls=True).alias("farm"),
                  F.array_sort(F.collect_set("component")).alias("components"),
                  F.count(F.lit(1)).alias("records"),

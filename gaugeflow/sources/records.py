@@ -20,6 +20,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
+def fills_cluster(records: DataFrame) -> bool:
+    """Whether reading the records takes as many tasks as there are cores.
+
+    Where it does not, as with one small file, work is better done after a shuffle.
+    """
+    return records.rdd.getNumPartitions() >= records.sparkSession.sparkContext.defaultParallelism
+
+
 def decoded_text(value: Column) -> Column:
     """The payload as text, or NULL when it is null, empty or not valid UTF-8."""
     text = F.try_validate_utf8(value.cast("string"))

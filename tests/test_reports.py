@@ -112,6 +112,13 @@ def test_rows(spark, folder, name):
     assert sorted(got, key=str) == sorted(EXPECTED[name], key=str)
 
 
+@pytest.mark.parametrize("name", ["message_outcomes", "host_inventory", "class_volume_by_host"])
+@pytest.mark.parametrize("late", [True, False])
+def test_copies_are_dropped_early_and_late(spark, folder, monkeypatch, name, late):
+    monkeypatch.setattr(reports, "fills_cluster", lambda records: late)
+    test_rows(spark, folder, name)
+
+
 def test_metric_records(spark, folder):
     got = {r.koffset: r for r in jobs.build_metric_records(spark, folder).collect()}
     assert tuple(got[4]) == (0, 4, 0, "other_count", "gauge", ON_TIME, {
