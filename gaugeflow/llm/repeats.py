@@ -1,16 +1,19 @@
-"""Removal of passages that earlier documents have as well.
+"""Removal of passages that earlier documents have as well, by prefix-free parsing.
 
 A byte goes if it lies in a string of WINDOW bytes that also starts in a document with a smaller
-id. Comparing all such strings would move the corpus many times over, so texts are parsed into
-phrases first, as in prefix-free parsing. A rolling hash picks a trigger in every window, by the
-window's content alone, and the windows with one trigger form a phrase. So equal strings always
-lie in phrases with equal triggers, wherever they stand, and repeated text gives equal phrases.
-The corpus is then settled through the dictionary of phrases:
-
-* a trigger that only one document has ends the search for its windows;
-* of the documents with equal phrases, all but the first lose the whole phrase;
-* only where phrases differ around a trigger, at the edges of repeated passages, are the windows of
-  each phrase's first document sorted one by one.
+id. A suffix array of the whole corpus would show these strings side by side, but moves the corpus
+many times over. So texts are parsed into phrases first: a rolling hash picks a trigger in every
+window, by the window's content alone, and the windows with one trigger form a phrase. Equal strings
+always lie in phrases with equal triggers, wherever they stand, and repeated text gives equal
+phrases. Two arrays then give the order of the corpus, each sorted trigger by trigger:
+
+* the parse, sorted by phrase and then by document: of the documents with equal phrases, all but
+  the first lose the whole phrase, and a trigger that only one document has is settled;
+* the suffixes of the dictionary, which holds each remaining phrase once, with its first document.
+  Equal strings are neighbours there, and the first documents of their phrases tell which is earliest.
+
+Phrases overlap by all but one byte of a window, so no string runs on into the next phrase, and the
+parse need not be sorted by more than one phrase.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ from gaugeflow.llm.shared import send_package, written
 #: Phrases are dealt to buckets that stand for about this many bytes of text.
 BUCKET_BYTES = 16 << 20
 
+#: The dictionary is dealt to buckets of about this many bytes; sorting takes about 60 times as much.
+DICTIONARY_BYTES = 4 << 20
+
 WINDOW = 50
 TRIGGER = 24
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -78,6 +84,38 @@ class Phrases:
                 np.repeat(self.owner[chosen], count))
 
 
+def _ranks(codes: np.ndarray) -> np.ndarray:
+    """The place of each code among the distinct codes."""
+    order = np.argsort(codes)
+    new = np.zeros(len(codes), bool)
+    new[1:] = codes[order[1:]] != codes[order[:-1]]
+    ranks = np.empty(len(codes), np.uint64)
+    ranks[order] = np.cumsum(new)
+    return ranks
+
+
+def suffix_array(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the order of the WINDOW bytes from there on, and where new strings begin.
+
+    Ranks of 8 bytes are doubled to 16 and 32; two of these that overlap cover a window.
+    """
+    codes = np.zeros(len(data), np.uint64)
+    for i in range(8):
+        codes <<= np.uint64(8)
+        codes[:len(data) - i] |= data[i:]
+    width = 8
+    while 2 * width <= WINDOW:
+        ranks = _ranks(codes)
+        codes = ranks << np.uint64(32)
+        codes[:-width] |= ranks[width:]
+        width *= 2
+    ranks = _ranks(codes)
+    codes = ranks[places] << np.uint64(32) | ranks[places + WINDOW - width]
+    order = np.argsort(codes)
+    codes = codes[order]
+    return places[order], np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+
+
 def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, Phrases]]:
     data, starts = text.utf8(batch.column("text"))
     for a, b in text.pieces(starts):
@@ -85,9 +123,13 @@ def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield a, b, part, edges, Phrases(part, edges)
 
 
+def _buckets(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int32)
+
+
 def _dealt(keys: np.ndarray, values: np.ndarray, owners: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """Rows of arrays, one for each range of keys."""
-    bucket = ((keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int32)
+    bucket = _buckets(keys, n_buckets)
     order = np.argsort(bucket, kind="stable")
     names, edges = np.unique(bucket[order], return_index=True)
     edges = [*edges.tolist(), len(order)]
@@ -124,8 +166,46 @@ def _settled(group: pa.Table) -> pa.Table:
                      "whole": pa.array(np.ones(told.sum(), bool), mask=~repeated[told])})
 
 
-def _findings(dealt: DataFrame) -> DataFrame:
-    return dealt.groupBy("bucket").applyInArrow(_settled, "id long, key long, whole boolean")
+def _entries(data: np.ndarray, p: Phrases, chosen: np.ndarray, ids: np.ndarray,
+             n_buckets: int) -> pa.RecordBatch:
+    """The bytes of the chosen phrases, once for each text, with a row for each range of triggers."""
+    names = _named(_named(p.trigger, p.hashes())[chosen], p.owner[chosen])
+    chosen = chosen[np.unique(names, return_index=True)[1]]
+    bucket = _buckets(p.trigger[chosen], n_buckets)
+    order = np.argsort(bucket, kind="stable")
+    chosen, bucket = chosen[order], bucket[order]
+    length = (p.last - p.first)[chosen] + WINDOW - 1
+    ends = np.concatenate([[0], np.cumsum(length)])
+    spelt = data[np.arange(ends[-1]) + np.repeat(p.first[chosen] - ends[:-1], length)]
+    length, owners = length.astype(np.uint8), ids[p.owner[chosen]]
+    names, edges = np.unique(bucket, return_index=True)
+    cuts = list(zip(edges.tolist(), [*edges[1:].tolist(), len(chosen)], strict=True))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names, pa.int32()),
+         pa.array([spelt[ends[a]:ends[b]].tobytes() for a, b in cuts], pa.binary()),
+         pa.array([length[a:b].tobytes() for a, b in cuts], pa.binary()),
+         pa.array([owners[a:b].tobytes() for a, b in cuts], pa.binary())],
+        ["bucket", "spelt", "lengths", "owners"])
+
+
+_ENTRIES = "bucket int, spelt binary, lengths binary, owners binary"
+
+
+def _looked_up(group: pa.Table) -> pa.Table:
+    """The strings that each phrase's first document shares with an earlier one's phrase."""
+    data, length, owners = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in
+                            (("spelt", np.uint8), ("lengths", np.uint8), ("owners", np.int64)))
+    length = length.astype(int)
+    ends = np.cumsum(length)
+    count = length - WINDOW + 1
+    places = np.arange(count.sum()) + np.repeat(ends - length - np.cumsum(count) + count, count)
+    places, new = suffix_array(data, places)
+    owner = owners[np.searchsorted(ends, places, "right")]
+    earliest = np.repeat(np.minimum.reduceat(owner, new), np.diff([*new, len(places)]))
+    repeated = owner > earliest
+    places = places[repeated]
+    hashes = text.span_hashes(text.prefix_hashes(data, _CODES), places, places + WINDOW)
+    return pa.table({"id": owner[repeated], "key": hashes.view(np.int64)})
 
 
 def without_repeats(documents: DataFrame, id_column: str = "doc_id",
@@ -154,22 +234,23 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id",
             if found:
                 yield _dealt(*map(np.concatenate, zip(*found, strict=True)), n_buckets)
 
-    triggers = written(_findings(texts.mapInArrow(phrases, _DEALT)), "triggers")
-    unclear = triggers.where("whole is null").groupBy("id").agg(F.collect_set("key").alias("unclear"))
+    triggers = written(texts.mapInArrow(phrases, _DEALT).groupBy("bucket").applyInArrow(
+        _settled, "id long, key long, whole boolean"), "triggers")
+    unclear = triggers.where("whole is null")
+    n_entries = unclear.count() * (2 * WINDOW - TRIGGER) // DICTIONARY_BYTES
+    n_entries = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), n_entries)
+    unclear = unclear.groupBy("id").agg(F.collect_set("key").alias("unclear"))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column("id").to_numpy(), []
-            sets = batch.column("unclear")
-            for a, b, _, _, p in _parsed(batch):
+            ids, sets = batch.column("id").to_numpy(), batch.column("unclear")
+            for a, b, data, _, p in _parsed(batch):
                 chosen = _chosen(p, sets.slice(a, b - a))
-                _, hashes, owner = p.windows(chosen)
-                found.append((hashes, np.zeros(len(hashes), np.uint32), ids[a + owner]))
-            if found:
-                yield _dealt(*map(np.concatenate, zip(*found, strict=True)), n_buckets)
+                if len(chosen):
+                    yield _entries(data, p, chosen, ids[a:b], n_entries)
 
-    edges = _findings(texts.join(unclear, "id").select("id", "text", "unclear").mapInArrow(
-        windows, _DEALT))
+    edges = texts.join(unclear, "id").select("id", "text", "unclear").mapInArrow(
+        dictionary, _ENTRIES).groupBy("bucket").applyInArrow(_looked_up, "id long, key long")
     repeated = triggers.where("whole").select("id", "key", F.lit(True).alias("phrase")).unionAll(
         edges.select("id", "key", F.lit(False)))
     repeated = repeated.groupBy("id").agg(

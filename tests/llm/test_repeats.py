@@ -2,7 +2,9 @@
 
 import os
 
-from gaugeflow.llm.repeats import WINDOW, without_repeats
+import numpy as np
+
+from gaugeflow.llm.repeats import WINDOW, suffix_array, without_repeats
 
 
 def brute(rows):
@@ -45,3 +47,23 @@ def test_odd_tables(spark):
     rows = [(1, "x" * 99), (1, "x" * 99), (None, "y" * 80), (2, "y" * 80)]
     found = without_repeats(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (1, 0), (1, 0), (2, 80)]
+
+
+def test_suffix_array_is_in_byte_order():
+    data = np.random.default_rng(1).choice(np.array([0, 97, 98, 255], np.uint8), 300)
+    data = np.concatenate([data, data[20:200], np.zeros(120, np.uint8)])
+    places = np.arange(len(data) - WINDOW + 1)
+    order, new = suffix_array(data, places)
+    strings = [data[i:i + WINDOW].tobytes() for i in order]
+    assert sorted(order) == places.tolist() and strings == sorted(strings)
+    assert new.tolist() == [i for i, s in enumerate(strings) if i == 0 or s != strings[i - 1]]
+
+
+def test_very_long_text(spark):
+    rng = np.random.default_rng(2)
+    long = rng.choice(np.frombuffer(b"abcdefgh ", np.uint8), 3_000_000).tobytes().decode()
+    own = rng.choice(np.frombuffer(b"0123456789", np.uint8), 1_500_000).tobytes().decode()
+    rows = [(1, long), (2, own[:700_000] + long[1_000_000:2_500_000] + own[700_000:]), (3, "a" * 2_000_000)]
+    found = got(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found[2] == (3_000_000, 1_500_000, 1, own.encode())
+    assert found[1][1:3] == found[3][1:3] == (0, 0)
