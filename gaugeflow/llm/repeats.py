@@ -31,8 +31,9 @@ from gaugeflow.llm.shared import send_package, written
 #: Phrases are dealt to buckets that stand for about this many bytes of text.
 BUCKET_BYTES = 16 << 20
 
-#: The dictionary is dealt to buckets of about this many bytes; sorting takes about 60 times as much.
-DICTIONARY_BYTES = 4 << 20
+#: The dictionary is dealt to buckets of about this many bytes, and texts are parsed in pieces of as
+#: many: arrays take about 100 times as much, and small ones stay in the processor's cache.
+DICTIONARY_BYTES = PIECE_BYTES = 256 << 10
 
 WINDOW = 50
 TRIGGER = 24
@@ -118,13 +119,14 @@ def suffix_array(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, Phrases]]:
     data, starts = text.utf8(batch.column("text"))
-    for a, b in text.pieces(starts):
+    for a, b in text.pieces(starts, PIECE_BYTES):
         part, edges = data[starts[a]:starts[b]], starts[a:b + 1] - starts[a]
         yield a, b, part, edges, Phrases(part, edges)
 
 
 def _buckets(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int32)
+    """Triggers are the least hashes of their windows by the upper half, so the lower half deals."""
+    return ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int32)
 
 
 def _dealt(keys: np.ndarray, values: np.ndarray, owners: np.ndarray, n_buckets: int) -> pa.RecordBatch:
