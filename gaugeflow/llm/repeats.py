@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,34 +171,27 @@ def _settled(group: pa.Table) -> pa.Table:
 
 def _entries(data: np.ndarray, p: Phrases, chosen: np.ndarray, ids: np.ndarray,
              n_buckets: int) -> pa.RecordBatch:
-    """The bytes of the chosen phrases, once for each text, with a row for each range of triggers."""
+    """A row with the bytes of each chosen phrase, once for each text."""
     names = _named(_named(p.trigger, p.hashes())[chosen], p.owner[chosen])
     chosen = chosen[np.unique(names, return_index=True)[1]]
-    bucket = _buckets(p.trigger[chosen], n_buckets)
-    order = np.argsort(bucket, kind="stable")
-    chosen, bucket = chosen[order], bucket[order]
     length = (p.last - p.first)[chosen] + WINDOW - 1
     ends = np.concatenate([[0], np.cumsum(length)])
     spelt = data[np.arange(ends[-1]) + np.repeat(p.first[chosen] - ends[:-1], length)]
-    length, owners = length.astype(np.uint8), ids[p.owner[chosen]]
-    names, edges = np.unique(bucket, return_index=True)
-    cuts = list(zip(edges.tolist(), [*edges[1:].tolist(), len(chosen)], strict=True))
+    spelt = pa.Array.from_buffers(pa.binary(), len(chosen), [
+        None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(spelt)])
     return pa.RecordBatch.from_arrays(
-        [pa.array(names, pa.int32()),
-         pa.array([spelt[ends[a]:ends[b]].tobytes() for a, b in cuts], pa.binary()),
-         pa.array([length[a:b].tobytes() for a, b in cuts], pa.binary()),
-         pa.array([owners[a:b].tobytes() for a, b in cuts], pa.binary())],
-        ["bucket", "spelt", "lengths", "owners"])
+        [pa.array(_buckets(p.trigger[chosen], n_buckets)), spelt, pa.array(ids[p.owner[chosen]])],
+        ["bucket", "spelt", "owner"])
 
 
-_ENTRIES = "bucket int, spelt binary, lengths binary, owners binary"
+_ENTRIES = "bucket int, spelt binary, owner long"
 
 
 def _looked_up(group: pa.Table) -> pa.Table:
     """The strings that each phrase's first document shares with an earlier one's phrase."""
-    data, length, owners = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in
-                            (("spelt", np.uint8), ("lengths", np.uint8), ("owners", np.int64)))
-    length = length.astype(int)
+    data = np.frombuffer(b"".join(group["spelt"].to_pylist()), np.uint8)
+    length = pc.binary_length(group["spelt"]).to_numpy().astype(int)
+    owners = group["owner"].to_numpy()
     ends = np.cumsum(length)
     count = length - WINDOW + 1
     places = np.arange(count.sum()) + np.repeat(ends - length - np.cumsum(count) + count, count)
