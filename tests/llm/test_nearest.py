@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from gaugeflow.llm import nearest as module
 from gaugeflow.llm.nearest import nearest, top_of_pack
 
 
@@ -46,6 +47,23 @@ def test_blocks_are_skipped_without_changing_the_result():
         assert names[q].tolist() == want.tolist() and scores[q].tolist() == whole[q][want].tolist()
 
 
+def test_packs_are_skipped_without_changing_the_result(spark, monkeypatch):
+    monkeypatch.setattr(module, "PACK", 32)
+    monkeypatch.setattr(module, "QUERY_PACK", 8)
+    sent, routes = [], module._routes
+    monkeypatch.setattr(module, "_routes", lambda packs, asking: sent.append(
+        (packs.count(), asking.count(), routes(packs, asking))) or sent[-1][2])
+    # Directions turn slowly with the id, so that packs far from a query cannot match it.
+    turn = np.arange(1500) / 1500 * 2 * math.pi
+    values = np.stack([np.cos(turn), np.sin(turn)], axis=1) * 9
+    rows = [(i, v.tolist()) for i, v in enumerate(values)]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    assert sorted(map(tuple, got.collect())) == brute(rows)
+    n_packs, n_asking, shipped = sent[0]
+    queries = shipped.agg(F.sum(F.length("query_ids") / 8)).first()[0]
+    assert n_packs >= 40 and n_asking >= 4 and 0 < queries < 30 * n_packs / 4
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest(empty, F.col("vec_id") % 50 == 0).count() == 0
