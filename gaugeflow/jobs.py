@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.exposition import exposition_line
@@ -20,8 +20,9 @@ from gaugeflow.operators.envelope import (
 )
 from gaugeflow.operators.farms import farm_of, farm_rules_audit as _audit
 from gaugeflow.plans import exchange, logs, reports
+from gaugeflow.schemas import RECORD_KEY
 from gaugeflow.sources import metrics, tables
-from gaugeflow.sources.records import decode_payload as _decode, distinct_records
+from gaugeflow.sources.records import decode_payload as _decode, distinct_records, fills_cluster
 from gaugeflow.sources.rules import read_rules
 from gaugeflow.streaming.services import scratch_root
 
@@ -50,6 +51,19 @@ def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_envelope(_decode(distinct_records(_raw(spark, tables_dir))))
 
 
+def _opened(spark: SparkSession, tables_dir: str, **columns: Column) -> DataFrame:
+    """The given columns of every record's envelope, with its reject_reason and is_object.
+
+    The rows can be filtered without parsing them again for each condition. Copies of a record are
+    still among them where the input is large: these few columns are cheaper to compare than whole
+    payloads.
+    """
+    raw = _raw(spark, tables_dir)
+    env = open_envelope(_decode(raw if fills_cluster(raw) else distinct_records(raw)))
+    return logs.opaque(env.select(*RECORD_KEY, "reject_reason", "is_object",
+                                  *[c.alias(name) for name, c in columns.items()]))
+
+
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     """Write the rows as a table in the shared folder, and read it back."""
     path = os.path.join(scratch_root(rows.sparkSession, name), "table")
@@ -77,19 +91,19 @@ def parse_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host of each JSON-object record (flat key, else nested, else Unknown) and whether usable."""
-    return _envelopes(spark, tables_dir).where(F.col("is_object")).select(
-        "kpartition", "koffset", F.col("host_any").alias("host"), "host_ok")
+    hosts = _opened(spark, tables_dir, host=F.col("host_any"), host_ok=F.col("host_ok"))
+    return hosts.where("is_object").select(*RECORD_KEY, "host", "host_ok").dropDuplicates(RECORD_KEY)
 
 
 def resolve_log_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log path of each JSON-object record (flat key, else nested, else Unknown)."""
-    return _envelopes(spark, tables_dir).where(F.col("is_object")).select(
-        "kpartition", "koffset", F.col("path_any").alias("log_path"), "path_ok")
+    paths = _opened(spark, tables_dir, log_path=F.col("path_any"), path_ok=F.col("path_ok"))
+    return paths.where("is_object").select(*RECORD_KEY, "log_path", "path_ok").dropDuplicates(RECORD_KEY)
 
 
 def extract_component(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of every distinct usable log path: its file name up to the last hyphen."""
-    paths = _usable(_envelopes(spark, tables_dir)).where(F.col("log_path").isNotNull())
+    paths = _usable(_opened(spark, tables_dir, log_path=F.col("log_path"))).where("log_path is not null")
     return paths.select("log_path").distinct().select(
         "log_path", _component(F.col("log_path")).alias("component"))
 
@@ -139,7 +153,7 @@ def assign_farm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def farm_rules_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every farm rule and how many observed hosts each live rule decides."""
-    hosts = _usable(_envelopes(spark, tables_dir)).select("host")
+    hosts = _usable(_opened(spark, tables_dir, host=F.col("host"))).select("host")
     return _audit(tables.read_farm_rules(spark, tables_dir), hosts)
 
 
