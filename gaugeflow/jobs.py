@@ -147,7 +147,7 @@ def resent_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_farm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Farm of every distinct host of the usable records."""
     rules = read_rules(spark, tables_dir)
-    hosts = _usable(_envelopes(spark, tables_dir)).select("host").distinct()
+    hosts = _usable(_opened(spark, tables_dir, host=F.col("host"))).select("host").distinct()
     return hosts.select("host", farm_of(F.col("host"), rules).alias("farm"))
 
 
