@@ -110,8 +110,8 @@ def extract_component(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class tag of each usable record's log line."""
-    return _usable(_envelopes(spark, tables_dir)).select(
-        "kpartition", "koffset", _classify(F.col("message")).alias("message_class"))
+    classes = _usable(_opened(spark, tables_dir, message_class=_classify(F.col("message"))))
+    return classes.select(*RECORD_KEY, "message_class").dropDuplicates(RECORD_KEY)
 
 
 def route_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
