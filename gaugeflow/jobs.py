@@ -116,9 +116,7 @@ def classify_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extractor that each usable record's class is sent to (NULL for unknown classes)."""
-    cls = _classify(F.col("message"))
-    return _usable(_envelopes(spark, tables_dir)).select(
-        "kpartition", "koffset", cls.alias("message_class"), _route(cls).alias("extractor"))
+    return classify_message(spark, tables_dir).withColumn("extractor", _route(F.col("message_class")))
 
 
 def normalize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

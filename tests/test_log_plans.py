@@ -9,7 +9,7 @@ def _parses(df):
     return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
 
 
-@pytest.mark.parametrize("name", ["farm_rules_audit", "assign_farm", "classify_message", "extract_component", "resolve_host", "resolve_log_path"])
+@pytest.mark.parametrize("name", ["farm_rules_audit", "assign_farm", "classify_message", "route_by_class", "extract_component", "resolve_host", "resolve_log_path"])
 def test_a_condition_does_not_parse_the_envelopes_again(spark, tables_dir, name):
     once = _parses(jobs.parse_envelope(spark, tables_dir))
     assert 0 < _parses(getattr(jobs, name)(spark, tables_dir)) <= once
