@@ -39,6 +39,16 @@ def field(parsed: Column, path: str) -> Column:
     return F.try_variant_get(parsed, "$[0]" + path, "variant")
 
 
+def fields(parsed: Column, keys: list[str]) -> Column:
+    """A struct of the VARIANTs under ``keys`` of the parsed object; SQL NULL for an absent key."""
+    return F.try_variant_get(parsed, "$[0]", "struct<" + ",".join(f"{k}:variant" for k in keys) + ">")
+
+
+def inner(value: Column, key: str) -> Column:
+    """The VARIANT under ``key`` of a VARIANT; SQL NULL when the key is absent."""
+    return F.try_variant_get(value, "$." + key, "variant")
+
+
 def json_type(value: Column) -> Column:
     """JSON type name of a VARIANT: STRING, VOID (JSON null), BIGINT, DECIMAL(..), OBJECT<..>, ..."""
     return F.schema_of_variant(value)

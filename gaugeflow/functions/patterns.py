@@ -17,8 +17,9 @@ WHITE_SPACE_CHARS = (
     r"\t\n\x{0B}\f\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
-SPACE = "[" + WHITE_SPACE_CHARS + "]"
-NOT_SPACE = "[^" + WHITE_SPACE_CHARS + "]"
+# Most characters are visible ASCII. Both classes settle those by one comparison, before the list.
+SPACE = "[[^!-~]&&[" + WHITE_SPACE_CHARS + "]]"
+NOT_SPACE = "[[!-~][^" + WHITE_SPACE_CHARS + "]]"
 DIGIT = "[0-9]"
 WORD = r"[\p{L}\p{N}_]"
 

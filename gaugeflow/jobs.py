@@ -455,9 +455,12 @@ def metric_json_to_exposition(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def raw_to_exposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exposition lines of the live gauges computed straight from the raw log records."""
-    samples = logs.samples_of(_outcomes(spark, tables_dir))
+    # A copy of a record changes no latest value, so copies need no dropping in a large input.
+    raw = _raw(spark, tables_dir)
+    outcomes = logs.record_outcomes(raw, read_rules(spark, tables_dir), dedupe=not fills_cluster(raw))
     order = F.struct("event_time", "kafka_ts", "kpartition", "koffset", "ordinal")
-    latest = gauges.latest_per_series(samples, order, F.col("event_time"))
+    latest = _stored(gauges.latest_per_series(logs.samples_of(outcomes), order, F.col("event_time")),
+                     "latest_gauges")
     as_of = latest.select(F.max("event_time")).scalar()
     live = latest.where(gauges.live(latest, as_of, gauges.DEFAULT_TTL_SECONDS))
     return live.select(exposition_line().alias("line"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.jsonvalue import (
-    as_string, field, json_type, parse_single_json, starts_object,
+    as_string, fields, inner, json_type, parse_single_json, starts_object,
 )
 
 UNKNOWN = "Unknown"
@@ -30,12 +30,10 @@ KNOWN_CLASSES = [
 ]
 
 
-# Where each field of the two layouts lies.
-_PATHS = {
-    "message": ".message", "hostname": ".hostname", "host_parent": ".host", "host_name": ".host.name",
-    "log_path": ".log_path", "log_parent": ".log", "file_parent": ".log.file",
-    "file_path": ".log.file.path",
-}
+# Where each field of the two layouts lies: a key of the envelope, or one of another field.
+_KEYS = ["message", "hostname", "host", "log_path", "log"]
+_INNER = {"host_name": ("host", "name"), "file": ("log", "file")}
+_FIELDS = [*_KEYS, *_INNER, "file_path"]
 
 
 def _absent_or_object(value: Column) -> Column:
@@ -64,21 +62,24 @@ def open_envelope(decoded: DataFrame) -> DataFrame:
     ``host_ok``, ``log_path``, ``path_ok`` and ``reject_reason`` (invalid_json or bad_envelope).
     A rejected record has NULL message, host and log_path.
 
-    One projection parses the text, the next takes each field once, the next its JSON type and
-    text, and the later ones only compare those.
+    One projection parses the text, the next takes all keys at once, the next their JSON types and
+    texts, and the later ones only compare those.
     """
     parsed = decoded.withColumn("_parsed", parse_single_json(decoded, F.col("text")))
-    found = parsed.withColumns({f"_{n}": field(F.col("_parsed"), path) for n, path in _PATHS.items()})
+    keyed = parsed.withColumn("_keys", fields(F.col("_parsed"), _KEYS))
+    found = (keyed.withColumns({f"_{n}": F.col("_keys")[n] for n in _KEYS})
+             .withColumns({f"_{n}": inner(F.col(f"_{of}"), key) for n, (of, key) in _INNER.items()})
+             .withColumn("_file_path", inner(F.col("_file"), "path")))
     typed = found.withColumns({f"_{n}": F.struct(
         json_type(F.col(f"_{n}")).alias("kind"), as_string(F.col(f"_{n}")).alias("text"))
-        for n in _PATHS})
-    of = {n: F.col(f"_{n}") for n in _PATHS}
+        for n in _FIELDS})
+    of = {n: F.col(f"_{n}") for n in _FIELDS}
 
     json_ok = F.col("_parsed").isNotNull()
-    host, host_ok = _flat_or_nested(of["hostname"], _absent_or_object(of["host_parent"]),
+    host, host_ok = _flat_or_nested(of["hostname"], _absent_or_object(of["host"]),
                                     of["host_name"])
     path, path_ok = _flat_or_nested(
-        of["log_path"], _absent_or_object(of["log_parent"]) & _absent_or_object(of["file_parent"]),
+        of["log_path"], _absent_or_object(of["log"]) & _absent_or_object(of["file"]),
         of["file_path"])
     is_object = F.col("is_object")
     checked = (typed
@@ -98,7 +99,7 @@ def open_envelope(decoded: DataFrame) -> DataFrame:
             .withColumns({"message": F.when(good, of["message"]["text"]),
                           "host": F.when(good, F.col("host_any")),
                           "log_path": F.when(good, F.col("path_any"))})
-            .drop("_parsed", *[f"_{n}" for n in _PATHS]))
+            .drop("_parsed", "_keys", *[f"_{n}" for n in _FIELDS]))
 
 
 def extract_component(log_path: Column) -> Column:

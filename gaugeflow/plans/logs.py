@@ -99,20 +99,16 @@ def samples_of(outcomes: DataFrame, extra: list[str] | None = None) -> DataFrame
     extraction, copying the whole extraction expression into the filter.
     """
     extra = extra or []
-    numbered = F.transform(F.col("samples"), lambda s, i: F.struct(
-        i.cast("int").alias("ordinal"), s["metric"].alias("metric"),
-        s["interval"].alias("interval"), s["info"].alias("info"), s["port"].alias("port"),
-        s["value"].alias("value")))
-    exploded = outcomes.select(
-        "kpartition", "koffset", "kafka_ts", "message_class", "time", "host", "component", "farm",
-        *extra, F.inline_outer(numbered)).where(F.col("ordinal").isNotNull())
-    return exploded.select(
-        "kpartition", "koffset", "ordinal",
-        F.lower(F.col("message_class")).alias("name"),
-        "time",
-        line_time_to_timestamp(F.col("time")).alias("event_time"),
-        "host", "component", "farm", "metric", "interval", "info", "port", "value",
-        "kafka_ts", *extra)
+    # The name and the time are those of the record, so they are found before the fan-out.
+    named = outcomes.withColumns({"name": F.lower(F.col("message_class")),
+                                  "event_time": line_time_to_timestamp(F.col("time"))})
+    exploded = named.select(
+        "kpartition", "koffset", "kafka_ts", "name", "time", "event_time", "host", "component", "farm",
+        *extra, F.posexplode_outer("samples").alias("ordinal", "sample"))
+    return exploded.where(F.col("ordinal").isNotNull()).select(
+        "kpartition", "koffset", "ordinal", "name", "time", "event_time",
+        "host", "component", "farm", "sample.metric", "sample.interval", "sample.info", "sample.port",
+        "sample.value", "kafka_ts", *extra)
 
 
 def rejects_of(outcomes: DataFrame, extra: list[str] | None = None) -> DataFrame:

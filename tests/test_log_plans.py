@@ -13,3 +13,7 @@ def _parses(df):
 def test_a_condition_does_not_parse_the_envelopes_again(spark, tables_dir, name):
     once = _parses(jobs.parse_envelope(spark, tables_dir))
     assert 0 < _parses(getattr(jobs, name)(spark, tables_dir)) <= once
+
+
+def test_live_gauges_are_found_without_extracting_samples_again(spark, tables_dir):
+    assert _parses(jobs.raw_to_exposition(spark, tables_dir)) == 0
