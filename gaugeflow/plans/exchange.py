@@ -73,7 +73,11 @@ def reconciliation(matched: DataFrame) -> DataFrame:
 
 
 def write_missing(matched: DataFrame, folder: str) -> None:
-    """Write each missing sample, as often as it is missing, as a JSON metric document per line."""
+    """Write each missing sample, as often as it is missing, as a JSON metric document per line.
+
+    The text files are compressed by gzip, as documents repeat their keys and most labels.
+    """
     missing = matched.where("expected > delivered").select(
         "*", F.explode(F.sequence(F.lit(1), F.col("expected") - F.col("delivered"))))
-    missing.select(metric_document().alias("value")).write.option("lineSep", "\n").text(folder)
+    missing.select(metric_document().alias("value")).write.option("lineSep", "\n").text(
+        folder, compression="gzip")

@@ -115,6 +115,7 @@ def test_reconciliation(spark, tmp_path):
     exchange.write_missing(matched, str(tmp_path / "missing"))
     documents = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "missing")).collect()]
     assert len(documents) == 2
+    assert {f.suffix for f in (tmp_path / "missing").glob("part-*")} == {".gz"}
     assert documents[0] == documents[1]
     assert documents[0]["labels"] == {"host": None, "component": "c", "farm": "f", "metric": "m"}
 
