@@ -10,10 +10,10 @@ be complete.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.schemas import SAMPLE_COLUMNS, SAMPLE_KEY
+from gaugeflow.schemas import RECORD_KEY, SAMPLE_COLUMNS, SAMPLE_KEY
 
 # Samples are stored by ranges of so many offsets of a topic partition.
 OFFSET_RANGE = 1_000_000
@@ -34,24 +34,34 @@ def read_metrics(spark: SparkSession, table_dir: str, version: int,
     return parts.join(newest, [*_RANGE, "version"], "left_semi").select(*SAMPLE_COLUMNS)
 
 
+def merge(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The rows of ``new``, and those of ``old`` whose key ``new`` does not have.
+
+    Both sides are dealt once, by ranges of records, and stay so: a range goes to few tasks, and
+    so to few files.
+    """
+    both = new.withColumn("_old", F.lit(0)).unionByName(old.withColumn("_old", F.lit(1)))
+    newest = Window.partitionBy(*SAMPLE_KEY).orderBy("_old")
+    return (both.repartitionByRange(both.rdd.getNumPartitions(), *RECORD_KEY).withColumn("_rank", F.rank().over(newest))
+            .where("_rank = 1").drop("_old", "_rank"))
+
+
 def load_into(spark: SparkSession, table_dir: str, version: int, load: DataFrame) -> None:
     """Merge ``load`` into the table as load number ``version``; the first has number 1.
 
     Re-running a load with the same number replaces what it wrote from the same inputs, so a
     retried load leaves the table unchanged.
     """
-    new = load.select(*SAMPLE_COLUMNS, F.col("kpartition").alias("p"),
-                      F.floor(F.col("koffset") / OFFSET_RANGE).alias("r")).persist()
+    place = {"p": F.col("kpartition"), "r": F.floor(F.col("koffset") / OFFSET_RANGE)}
+    new = load.select(*SAMPLE_COLUMNS).persist()
     try:
-        merged = new
         if version > 1:
-            touched = [x[0] for x in new.select(F.concat_ws("/", *_RANGE)).distinct().collect()]
-            kept = read_metrics(spark, table_dir, version - 1, touched).join(
-                new.select(*SAMPLE_KEY), SAMPLE_KEY, "left_anti")
-            merged = new.unionByName(kept.select(
-                "*", F.col("kpartition").alias("p"),
-                F.floor(F.col("koffset") / OFFSET_RANGE).alias("r")))
-        (merged.withColumn("version", F.lit(version)).hint("rebalance", *_RANGE)
+            ranges = new.withColumns(place).select(F.concat_ws("/", *_RANGE)).distinct()
+            merged = merge(new, read_metrics(spark, table_dir, version - 1,
+                                             [x[0] for x in ranges.collect()]))
+        else:
+            merged = new.repartitionByRange(*RECORD_KEY)
+        (merged.withColumns({**place, "version": F.lit(version)})
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*_RANGE, "version").parquet(table_dir))
     finally:

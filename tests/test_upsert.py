@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from helpers import nested, raw_frame, rules_list
 
 from gaugeflow.plans.logs import logs_to_metrics
-from gaugeflow.plans.upsert import OFFSET_RANGE, load_into, read_metrics
+from gaugeflow.plans.upsert import OFFSET_RANGE, load_into, merge, read_metrics
 
 TS = "2026-03-02 10:00:00"
 
@@ -46,3 +46,13 @@ def test_a_load_writes_only_the_ranges_it_touches(spark, tmp_path):
     assert _rows(read_metrics(spark, str(table), 2)) == _rows(
         samples.where("koffset != 0").unionByName(small))
     assert _rows(read_metrics(spark, str(table), 1)) == _rows(samples)
+
+
+def test_a_merge_deals_rows_once(spark):
+    old = spark.createDataFrame([(0, 1, 0, "a"), (0, 1, 1, "b"), (0, 2, 0, "c")],
+                                "kpartition int, koffset long, ordinal int, name string")
+    new = old.where("ordinal = 1").withColumn("name", F.lit("new"))
+    merged = merge(new, old)
+    assert _rows(merged) == [(0, 1, 0, "a"), (0, 1, 1, "new"), (0, 2, 0, "c")]
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange ") == 1
