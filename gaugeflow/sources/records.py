@@ -9,15 +9,21 @@ from gaugeflow.schemas import RECORD_KEY
 
 PREVIEW_CHARS = 200
 
+# Records that one task reads are worked on by so many.
+TASKS_PER_READ = 8
+
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record: rows sharing (kpartition, koffset) are copies of one record.
 
     Re-reads are byte-identical, so any copy may stand for the record. This is the one shuffle of
-    the log job, hashed on the record key, so it spreads evenly whatever the host skew; the
-    partial aggregate drops copies that share a task before the exchange.
+    the log job, hashed on the record key, so it spreads evenly whatever the host skew. A line can
+    give hundreds of samples, so records are dealt to more tasks than read them: what one task has
+    to hold does not grow with the input.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    tasks = max(records.rdd.getNumPartitions() * TASKS_PER_READ,
+                records.sparkSession.sparkContext.defaultParallelism)
+    return records.repartition(tasks, *RECORD_KEY).dropDuplicates(RECORD_KEY)
 
 
 def fills_cluster(records: DataFrame) -> bool:
